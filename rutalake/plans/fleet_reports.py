@@ -91,3 +91,10 @@ def temperature_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_temperature_quantiles_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.approx_temperature_quantiles_per_vehicle(_readings(spark, folder))
+
+
+def critical_label_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the critical-label model and report train and held-out metrics."""
+    from rutalake.operators.model import train_critical_label_model
+
+    return train_critical_label_model(_readings(spark, folder)).metrics
