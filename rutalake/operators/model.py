@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rutalake.contracts import CRITICAL_LABEL
+from rutalake.operators.sequences import ordered_prefix
 
 FEATURES = ("prev1", "prev2", "prev3", "prev_mean", "prev_trend", "gap_minutes", "hour")
 
@@ -78,10 +79,28 @@ def train_critical_label_model(readings: DataFrame, holdout_share: float = 0.2)
     return TrainedModel(model, cutoff, metrics)
 
 
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Exact area under the ROC curve as a one-row DataFrame (column ``roc_auc``).
+
+    Scores are counted per distinct value (positives and negatives), the
+    negatives below each value come from a distributed prefix sum, and the
+    area is the probability that a positive outscores a negative, ties
+    counting half.
+    """
+    per_score = scored.groupBy(score).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
+    )
+    ranked = ordered_prefix(per_score, [F.col(score).asc()], {"_neg_through": F.col("_neg")})
+    wins = (F.col("_neg_through") - F.col("_neg") + F.col("_neg") / 2.0) * F.col("_pos")
+    return ranked.agg(
+        (F.sum(wins) / (F.sum("_pos") * F.sum("_neg"))).alias("roc_auc")
+    )
+
+
 def evaluate(model: PipelineModel, data: DataFrame, split: str) -> DataFrame:
     """Rows, positives, accuracy, precision, recall and ROC AUC of ``model`` on ``data``."""
-    scored = model.transform(data)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
+    auc = roc_auc(scored)
     hit = F.col("prediction") == F.col("label")
     tp = (F.col("prediction") == 1) & (F.col("label") == 1)
     return scored.agg(
@@ -90,4 +109,4 @@ def evaluate(model: PipelineModel, data: DataFrame, split: str) -> DataFrame:
         F.avg(hit.cast("double")).alias("accuracy"),
         (F.count_if(tp) / F.nullif(F.count_if(F.col("prediction") == 1), F.lit(0))).alias("precision"),
         (F.count_if(tp) / F.nullif(F.count_if(F.col("label") == 1), F.lit(0))).alias("recall"),
-    ).select(F.lit(split).alias("split"), "*", F.lit(auc).alias("roc_auc"))
+    ).crossJoin(auc).select(F.lit(split).alias("split"), "*")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rutalake.contracts import MESSAGE_KEYS
 from rutalake.functions import messages as M
 from rutalake.functions.parsing import parse_decimal, parse_timestamp
+from rutalake.session import spread
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -61,7 +62,8 @@ def classify(decoded: DataFrame) -> DataFrame:
 
 
 def classified_records(batches: DataFrame) -> DataFrame:
-    return classify(decode_records(flatten_batches(batches)))
+    """Flatten, decode and classify; decoding is spread over all cores."""
+    return classify(decode_records(spread(flatten_batches(batches))))
 
 
 ALERT_FIELDS = ("vehiculo", "timestamp", "temperatura", "latitud", "longitud")
@@ -103,8 +105,10 @@ def processed_per_batch(batches: DataFrame) -> DataFrame:
     """Per batch: records, processed (ignored or alert), alerts and failed.
 
     Counting runs as higher-order functions over each batch's own array, so
-    no record is exploded or shuffled.
+    records are never exploded or grouped; only whole batch rows may be
+    spread over the cores first.
     """
+    batches = spread(batches)
     outcomes = F.transform(
         F.coalesce(F.col("Records"), F.array()), lambda r: M.outcome_of_data(r.getField("kinesis").getField("data"))
     )

@@ -60,3 +60,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(shared_folder(spark), "lineage"))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster's cores when its input gave fewer partitions.
+
+    A few large batch files can arrive as one or two partitions; decoding
+    their records is CPU-bound, so it pays to shuffle them once.  Inputs that
+    already have enough partitions are left alone (no extra shuffle).  A
+    streaming frame's partition count is only known per micro-batch, so its
+    records are always spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
