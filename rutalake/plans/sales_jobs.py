@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rutalake import contracts as C
@@ -49,25 +49,25 @@ def write_valid_silver(typed: Mapping[str, DataFrame], silver_root: str, audit_r
                        fmt: str = "parquet") -> dict[str, tuple[int, int]]:
     """Write valid rows to silver and rejected rows (with reasons) to the audit table.
 
-    Returns (valid, rejected) counts per table, taken from observed metrics
-    of the two writes, so each table is classified in a single pass per
-    output.
+    Returns (valid, rejected) counts per table, counted from the written
+    Parquet files (a column-free scan).
     """
     counts = {}
     for contract in C.SALES_TABLES:
         q = quality.quarantine(contract.name, typed[contract.name], quality.AUDIT_RULES)
-        valid_obs, rejected_obs = Observation(f"valid_{contract.name}"), Observation(f"rejected_{contract.name}")
-        valid = q.where("valid").select(*contract.columns).observe(valid_obs, F.count(F.lit(1)).alias("n"))
-        lake.write_evolving(valid, silver_path(silver_root, contract.name), fmt)
+        valid = q.where("valid").select(*contract.columns)
+        path = silver_path(silver_root, contract.name)
+        lake.write_evolving(valid, path, fmt)
         rejected = 0
         if audit_root is not None:
             bad = q.where(~F.col("valid")).select(
                 F.lit(contract.name).alias("table_name"), F.col(contract.key).alias("row_key"),
                 "reasons", F.to_json(F.struct(*contract.columns)).alias("row"),
-            ).observe(rejected_obs, F.count(F.lit(1)).alias("n"))
-            bad.write.mode("overwrite").parquet(os.path.join(audit_root, contract.name))
-            rejected = int(rejected_obs.get["n"])
-        counts[contract.name] = (int(valid_obs.get["n"]), rejected)
+            )
+            audit = os.path.join(audit_root, contract.name)
+            bad.write.mode("overwrite").parquet(audit)
+            rejected = q.sparkSession.read.parquet(audit).count()
+        counts[contract.name] = (lake.read_table(q.sparkSession, path, fmt).count(), rejected)
     return counts
 
 

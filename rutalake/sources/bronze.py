@@ -12,7 +12,7 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -53,9 +53,9 @@ class Landed:
 def land_raw(tables: Mapping[str, DataFrame | None], root: str | None) -> list[Landed]:
     """Write each table as UTF-8 CSV with a header to ``<root>/sales/<table>/``.
 
-    Earlier landings are replaced.  The row count comes from an observed
-    metric of the write itself, so landing scans each table once.  A table
-    given as ``None`` is reported with NULL counts and is not written.
+    Earlier landings are replaced.  The row count is taken from the source
+    with a column-free scan.  A table given as ``None`` is reported with NULL
+    counts and is not written.
     """
     if not root:
         raise LandingError("a bronze root folder is required")
@@ -64,12 +64,9 @@ def land_raw(tables: Mapping[str, DataFrame | None], root: str | None) -> list[L
         if df is None:
             manifest.append(Landed(name, None, None))
             continue
-        obs = Observation(f"landed_{name}")
         text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-        text.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-            **WRITE_OPTIONS
-        ).csv(table_folder(root, name))
-        manifest.append(Landed(name, int(obs.get["rows"]), len(df.columns)))
+        text.write.mode("overwrite").options(**WRITE_OPTIONS).csv(table_folder(root, name))
+        manifest.append(Landed(name, df.count(), len(df.columns)))
     return manifest
 
 
