@@ -39,17 +39,30 @@ def flatten_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def _materialise(df: DataFrame, **columns: F.Column) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The values pass through a one-element generator, which the optimizer does
+    not inline into later expressions.  Without it, every later use of a
+    decoded payload would repeat the base64 and UTF-8 work, and each field
+    taken from the parsed JSON would become a JSON parse of its own.
+    """
+    bundle = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(bundle)))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the decoded payload, object flag, six text fields and missing keys."""
-    payload = M.decode_payload(F.col("data"))
-    staged = records.withColumn("payload", payload)
-    obj = M.is_object(F.col("payload"))
-    fields = M.message_fields(F.col("payload"))
+    staged = _materialise(records, payload=M.decode_payload(F.col("data")))
+    payload = F.col("payload")
+    staged = _materialise(staged, _keys=M.object_keys(payload), _fields=M.message_fields(payload))
+    obj = F.col("_keys").isNotNull()
+    wanted = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
     return staged.select(
-        "*",
+        *records.columns, "payload",
         obj.alias("is_object"),
-        *[F.when(obj, fields.getField(k)).alias(k) for k in MESSAGE_KEYS],
-        M.missing_keys(F.col("payload")).alias("missing_keys"),
+        *[F.when(obj, F.col("_fields").getField(k)).alias(k) for k in MESSAGE_KEYS],
+        F.when(obj, F.filter(wanted, lambda k: ~F.array_contains(F.col("_keys"), k))).alias("missing_keys"),
     )
 
 
@@ -109,9 +122,16 @@ def processed_per_batch(batches: DataFrame) -> DataFrame:
     spread over the cores first.
     """
     batches = spread(batches)
-    outcomes = F.transform(
-        F.coalesce(F.col("Records"), F.array()), lambda r: M.outcome_of_data(r.getField("kinesis").getField("data"))
-    )
+    records = F.coalesce(F.col("Records"), F.array())
+    payloads = F.transform(records, lambda r: M.decode_payload(r.getField("kinesis").getField("data")))
+    parsed = F.transform(payloads, lambda p: F.struct(
+        p.alias("p"), M.object_keys(p).alias("k"), M.message_fields(p).getField("evento").alias("e")
+    ))
+    wanted = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
+    outcomes = F.transform(parsed, lambda x: M.outcome(
+        x.getField("p"), x.getField("e"),
+        F.when(x.getField("k").isNotNull(), F.filter(wanted, lambda k: ~F.array_contains(x.getField("k"), k))),
+    ))
     counted = batches.select("lote_id", outcomes.alias("_o")).select(
         "lote_id",
         F.size("_o").cast("int").alias("records"),
