@@ -68,6 +68,11 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-NULL values of one column."""
+    return df.select(column).where(F.col(column).isNotNull()).distinct()
+
+
 def calendar_parts(df: DataFrame, ts: str = "fecha") -> DataFrame:
     """Add year, month, day, hour and weekday (Sunday = 1 .. Saturday = 7)."""
     c = F.col(ts)

@@ -19,6 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +62,9 @@ class TrainedModel:
 
 def train_critical_label_model(readings: DataFrame, holdout_share: float = 0.2) -> TrainedModel:
     """Fit on the earlier readings, evaluate on the latest ``holdout_share`` of time."""
-    data = reading_features(readings)
+    # Fitting makes several passes (imputer, scaler, optimizer iterations);
+    # keeping the features avoids recomputing the windows on each pass.
+    data = reading_features(readings).persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = data.select(
         F.percentile_approx(F.unix_micros(F.col("timestamp").cast("timestamp")), 1 - holdout_share, 10000)
     ).first()[0]
@@ -72,10 +75,12 @@ def train_critical_label_model(readings: DataFrame, holdout_share: float = 0.2)
         Imputer(inputCols=list(FEATURES), outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, tol=1e-4, regParam=0.01),
     ])
     model = pipeline.fit(train)
     metrics = evaluate(model, train, "train").unionByName(evaluate(model, test, "held_out"))
+    metrics = metrics.sparkSession.createDataFrame(metrics.collect(), metrics.schema)
+    data.unpersist()
     return TrainedModel(model, cutoff, metrics)
 
 

@@ -117,6 +117,21 @@ def valid_rows(table: str, typed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- gate
 
 
+def not_empty() -> Column:
+    """Aggregate: 1 when the table has no rows, else 0."""
+    return F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long")
+
+
+def key_not_null(key: str) -> Column:
+    """Aggregate: rows whose key is NULL."""
+    return F.count_if(F.col(key).isNull()).cast("long")
+
+
+def positive(column: str) -> Column:
+    """Aggregate: rows whose value is <= 0 (NULL passes)."""
+    return F.count_if(F.col(column) <= 0).cast("long")
+
+
 def gate_report(typed: Mapping[str, DataFrame]) -> DataFrame:
     """Rule report of the quality gate, in table and rule order.
 
@@ -128,13 +143,10 @@ def gate_report(typed: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for order, contract in enumerate(C.SALES_TABLES):
         df = typed[contract.name]
-        aggs = [
-            F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("not_empty"),
-            F.count_if(F.col(contract.key).isNull()).cast("long").alias("key_not_null"),
-        ]
+        aggs = [not_empty().alias("not_empty"), key_not_null(contract.key).alias("key_not_null")]
         rules = ["not_empty", "key_not_null"]
         if contract.name == "pedidos":
-            aggs.append(F.count_if(F.col("monto") <= 0).cast("long").alias("positive_amount"))
+            aggs.append(positive("monto").alias("positive_amount"))
             rules.append("positive_amount")
         wide = df.agg(*aggs)
         long = wide.unpivot([], rules, "rule", "violations")
@@ -308,14 +320,14 @@ def data_quality_report(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     for name in order_of_tables:
         df = typed[name] if name in typed else raw[name]
-        emit(name, "not_empty", df.agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("v")), 0)
+        emit(name, "not_empty", df.agg(not_empty().alias("v")), 0)
     for name in ("clientes", "catalogo", "pedidos"):
         key = _KEYS[name]
-        emit(name, "key_not_null", typed[name].agg(F.count_if(F.col(key).isNull()).alias("v")), 1)
+        emit(name, "key_not_null", typed[name].agg(key_not_null(key).alias("v")), 1)
     uniq = check_key_unique(typed)
     for name in ("clientes", "catalogo", "pedidos"):
         emit(name, "key_unique", uniq.where(F.col("table_name") == name).agg(F.count(F.lit(1)).alias("v")), 2)
-    emit("pedidos", "positive_amount", typed["pedidos"].agg(F.count_if(F.col("monto") <= 0).alias("v")), 3)
+    emit("pedidos", "positive_amount", typed["pedidos"].agg(positive("monto").alias("v")), 3)
     emit("pedidos", "numeric_amount",
          check_numeric_amounts(raw["pedidos"]).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v")), 4)
     fks = check_foreign_keys(raw)

@@ -15,6 +15,7 @@ from rutalake import contracts as C
 from rutalake.operators.cleaning import (
     calendar_parts,
     dedup_rows,
+    distinct_values,
     drop_null_keys,
     type_customers,
     type_products,
@@ -52,8 +53,7 @@ def fact_orders(orders: DataFrame) -> DataFrame:
 
 def dim_time(fact: DataFrame) -> DataFrame:
     """One row per distinct non-NULL order timestamp, with its calendar parts."""
-    times = fact.select("fecha").where(F.col("fecha").isNotNull()).distinct()
-    return calendar_parts(times).select(*TIME_COLUMNS)
+    return calendar_parts(distinct_values(fact, "fecha")).select(*TIME_COLUMNS)
 
 
 def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame,

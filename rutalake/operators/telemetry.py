@@ -88,6 +88,13 @@ def alert_id(sequence_number: F.Column) -> F.Column:
     return F.sha2(sequence_number, 256)
 
 
+def filter_critical(decoded: DataFrame) -> DataFrame:
+    """Decoded records whose label is exactly the critical label (case and spaces matter)."""
+    from rutalake.contracts import CRITICAL_LABEL
+
+    return decoded.where(F.col("evento") == F.lit(CRITICAL_LABEL))
+
+
 def alerts_from(classified: DataFrame) -> DataFrame:
     """One alert per distinct critical message (redeliveries collapse).
 

@@ -117,6 +117,20 @@ def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     return out
 
 
+def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a headered CSV folder.
+
+    With a contract ``schema`` the files are read as text by header name and
+    then cast to the contract types with ``try_cast`` (a value that does not
+    fit becomes NULL instead of failing); without one, types are inferred
+    from every row.
+    """
+    if schema is None:
+        return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(folder)
+    text = read_by_header(spark, folder, [f.name for f in schema.fields])
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_landed_sales(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three landed sales tables as text, mapped to their contract columns."""
     from rutalake.sources.raw import RAW_SCHEMAS
