@@ -173,7 +173,7 @@ class GateResult:
 
 
 def run_gate(typed: Mapping[str, DataFrame]) -> GateResult:
-    """Evaluate the gate; the report is small and comes back to the driver."""
+    """Evaluate the gate; the report is small and comes back to the Spark driver."""
     rows = gate_report(typed).collect()
     return GateResult(rows, all(r["passed"] for r in rows))
 
