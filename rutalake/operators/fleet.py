@@ -182,6 +182,34 @@ def cold_chain_excursions(readings: DataFrame) -> DataFrame:
     return runs.select("vehiculo", "start_time", "end_time", "readings", "max_temp")
 
 
+def reading_gaps_per_vehicle(readings: DataFrame, long_gap_minutes: float = 60.0) -> DataFrame:
+    """Per truck and day: readings, longest silence before a reading, and long silences.
+
+    The silence before a reading is the time since the truck's previous
+    distinct reading, which may lie on an earlier day; it counts for the day
+    of the later reading.  The previous time comes from the day-bucketed
+    carry-forward, so a busy truck never lands in one task.
+    """
+    rows = distinct_readings(readings).select("vehiculo", "timestamp").where(F.col("vehiculo").isNotNull())
+    with_prev = running_max(rows, ["vehiculo"], ["timestamp"], F.col("timestamp"), "_prev", inclusive=False)
+    gap = _minutes("_prev", "timestamp")
+    return with_prev.groupBy("vehiculo", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.max(gap).alias("max_gap_minutes"),
+        F.count_if(gap > long_gap_minutes).alias("long_gaps"),
+    )
+
+
+def delivery_route_density(deliveries: DataFrame) -> DataFrame:
+    """Delivery attempts per zone and hour of the planned time, with completed and late ones."""
+    done = F.col("hora_real").isNotNull()
+    return deliveries.groupBy("zona", F.hour("hora_programada").alias("hora")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(done).alias("completed"),
+        F.count_if(done & (F.col("hora_real") > F.col("hora_programada"))).alias("late"),
+    )
+
+
 def vehicle_daily_distance(readings: DataFrame) -> DataFrame:
     """Kilometres per truck and day from consecutive positions of that day."""
     pos = distinct_readings(readings).where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull())

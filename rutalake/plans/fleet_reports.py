@@ -98,3 +98,11 @@ def critical_label_model(spark: SparkSession, folder: str) -> DataFrame:
     from rutalake.operators.model import train_critical_label_model
 
     return train_critical_label_model(_readings(spark, folder)).metrics
+
+
+def reading_gaps_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.reading_gaps_per_vehicle(_readings(spark, folder))
+
+
+def delivery_route_density(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.delivery_route_density(_deliveries(spark, folder))

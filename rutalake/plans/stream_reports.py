@@ -60,3 +60,9 @@ def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     S.run_append(S.session_messages(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
     messages = spark.read.parquet(out).select("sequence_number", "vehiculo", "reading_time", "is_alert")
     return S.vehicle_sessions(messages)
+
+
+def stream_dead_letter_rate(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = _paths(spark, "dead-letter-rate")
+    S.run_changelog(S.dead_letter_rate(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    return S.latest_state(spark, out, ["window_start", "reason"], ["window_end", "dead_letters"])

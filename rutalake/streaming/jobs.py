@@ -211,3 +211,15 @@ def vehicle_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_if("is_alert").alias("alerts"),
     )
+
+
+def dead_letter_rate(stream: DataFrame) -> DataFrame:
+    """Distinct failed messages per hour of arrival and reason (update mode)."""
+    failed = T.classified_records(stream).where(F.col("outcome").isin(*M.DEAD_LETTER_OUTCOMES))
+    unique = failed.dropDuplicates(["sequence_number"])
+    hourly = unique.groupBy(F.window("arrival", "1 hour").alias("w"), F.col("outcome").alias("reason")).agg(
+        F.count(F.lit(1)).alias("dead_letters")
+    )
+    return hourly.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reason", "dead_letters"
+    )

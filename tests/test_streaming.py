@@ -114,3 +114,12 @@ def test_vehicle_sessions_brute_force(spark, sf001):
         expected.add((v, start, last, n, a))
     got = {tuple(r) for r in stream_reports.stream_vehicle_sessions(spark, sf001).collect()}
     assert got == expected
+
+
+def test_dead_letter_rate_equals_batch(spark, sf001):
+    cl = T.classified_records(spark.read.parquet(os.path.join(sf001, "lotes_iot.parquet")))
+    failed = T.distinct_messages(cl).where(F.col("outcome").isin("bad_encoding", "bad_json", "missing_field"))
+    hourly = failed.groupBy(F.window("arrival", "1 hour").alias("w"), F.col("outcome").alias("reason")).count()
+    expected = hourly.select(F.col("w.start").alias("window_start"), "reason", F.col("w.end").alias("window_end"),
+                             F.col("count").alias("dead_letters"))
+    assert same_rows(stream_reports.stream_dead_letter_rate(spark, sf001), expected)
