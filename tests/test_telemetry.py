@@ -72,9 +72,14 @@ def batches_records(folder):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def records(sf001):
-    return batches_records(sf001)
+def records(folder):
+    return batches_records(folder)
 
 
 def encode(obj) -> str:
@@ -135,8 +140,8 @@ def test_null_temperature_stays_null(spark):
     assert alert["temperatura"] is None and alert["vehiculo"] == "V1"
 
 
-def test_decode_matches_python(spark, sf001, records):
-    got = {(r["lote_id"], r["posicion"]): r for r in R.decode_messages(spark, sf001).collect()}
+def test_decode_matches_python(spark, folder, records):
+    got = {(r["lote_id"], r["posicion"]): r for r in R.decode_messages(spark, folder).collect()}
     assert len(got) == len(records)
     for lote, pos, _, data in records:
         row = got[(lote, pos)]
@@ -152,11 +157,11 @@ def test_decode_matches_python(spark, sf001, records):
             assert same_text(row[k], obj.get(k)), (lote, pos, k)
 
 
-def test_classification_alerts_and_dead_letters_match_python(spark, sf001, records):
-    outcomes = {(r["lote_id"], r["posicion"]): r["outcome"] for r in R.classify_records(spark, sf001).collect()}
+def test_classification_alerts_and_dead_letters_match_python(spark, folder, records):
+    outcomes = {(r["lote_id"], r["posicion"]): r["outcome"] for r in R.classify_records(spark, folder).collect()}
     assert outcomes == {(lote, pos): py_outcome(data) for lote, pos, _, data in records}
-    alerts = {r["sequence_number"] for r in R.critical_alerts(spark, sf001).collect()}
-    dead = {r["sequence_number"]: r["reason"] for r in R.dead_letter_records(spark, sf001).collect()}
+    alerts = {r["sequence_number"] for r in R.critical_alerts(spark, folder).collect()}
+    dead = {r["sequence_number"]: r["reason"] for r in R.dead_letter_records(spark, folder).collect()}
     expected_alerts = {seq for _, _, seq, data in records if py_outcome(data) == "alert"}
     expected_dead = {seq: py_outcome(data) for _, _, seq, data in records
                      if py_outcome(data) not in ("alert", "ignored")}
@@ -166,9 +171,9 @@ def test_classification_alerts_and_dead_letters_match_python(spark, sf001, recor
     assert alerts | ignored | set(dead) == {seq for _, _, seq, _ in records}
 
 
-def test_processed_per_batch_matches_records(spark, sf001, records):
-    per_batch = {r["lote_id"]: r for r in R.processed_per_batch(spark, sf001).collect()}
-    batches = pq.read_table(os.path.join(sf001, "lotes_iot.parquet")).to_pylist()
+def test_processed_per_batch_matches_records(spark, folder, records):
+    per_batch = {r["lote_id"]: r for r in R.processed_per_batch(spark, folder).collect()}
+    batches = pq.read_table(os.path.join(folder, "lotes_iot.parquet")).to_pylist()
     assert len(per_batch) == len(batches)
     for b in batches:
         recs = b["Records"] or []
