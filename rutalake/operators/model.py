@@ -3,7 +3,7 @@
 Each distinct reading is labelled by its device (critical or not).  Its
 features come only from the same truck's earlier readings that day (the
 last three temperatures, their mean and trend, the minutes since the last
-reading) plus the hour of day, so the model predicts the label before the
+reading, whether there is any history) plus the hour of day, so the model predicts the label before the
 current reading is taken.  Windows are partitioned by (truck, day), which
 bounds a task by one truck's day of readings.
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rutalake.contracts import CRITICAL_LABEL
 from rutalake.operators.sequences import ordered_prefix
 
-FEATURES = ("prev1", "prev2", "prev3", "prev_mean", "prev_trend", "gap_minutes", "hour")
+FEATURES = ("has_history", "prev1", "prev2", "prev3", "prev_mean", "prev_trend", "gap_minutes", "hour")
 
 
 def reading_features(readings: DataFrame) -> DataFrame:
@@ -43,12 +43,20 @@ def reading_features(readings: DataFrame) -> DataFrame:
         F.lag("timestamp", 1).over(w).alias("_prev_ts"),
         F.hour("timestamp").cast("double").alias("hour"),
     )
+    # Shorter histories repeat the latest known temperature; a reading with
+    # no earlier reading that day has zeros and has_history = 0.
+    p1 = F.col("prev1")
+    p2 = F.coalesce("prev2", "prev1")
+    p3 = F.coalesce("prev3", "prev2", "prev1")
     return lagged.select(
-        "vehiculo", "timestamp", "label", "prev1", "prev2", "prev3",
-        ((F.coalesce("prev1", "prev2", "prev3") + F.coalesce("prev2", "prev1", "prev3")
-          + F.coalesce("prev3", "prev2", "prev1")) / 3).alias("prev_mean"),
-        (F.col("prev1") - F.coalesce("prev3", "prev2")).alias("prev_trend"),
-        (F.expr("timestampdiff(SECOND, _prev_ts, timestamp)") / F.lit(60.0)).alias("gap_minutes"),
+        "vehiculo", "timestamp", "label",
+        p1.isNotNull().cast("double").alias("has_history"),
+        F.coalesce(p1, F.lit(0.0)).alias("prev1"),
+        F.coalesce(p2, F.lit(0.0)).alias("prev2"),
+        F.coalesce(p3, F.lit(0.0)).alias("prev3"),
+        F.coalesce((p1 + p2 + p3) / 3, F.lit(0.0)).alias("prev_mean"),
+        F.coalesce(p1 - p3, F.lit(0.0)).alias("prev_trend"),
+        F.coalesce(F.expr("timestampdiff(SECOND, _prev_ts, timestamp)") / F.lit(60.0), F.lit(0.0)).alias("gap_minutes"),
         "hour",
     )
 
@@ -70,10 +78,8 @@ def train_critical_label_model(readings: DataFrame, holdout_share: float = 0.2)
     ).first()[0]
     micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
     train, test = data.where(micros < cutoff), data.where(micros >= cutoff)
-    imputed = [f"{c}_f" for c in FEATURES]
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=list(FEATURES), outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="raw_features"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, tol=1e-4, regParam=0.01),
     ])
