@@ -111,3 +111,20 @@ def test_silver_to_gold_counts_match_dimensions(spark, sf001):
     assert counts["fact_pedidos"] == sales_reports.fact_orders(spark, sf001).count()
     assert counts["dim_tiempo"] == sales_reports.dim_time(spark, sf001).count()
     assert counts["dim_cliente"] == sales_reports.dim_customer(spark, sf001).count()
+
+
+def test_approx_amount_quantiles_within_rank_tolerance(spark, sf001):
+    values = {}
+    for r in sales_reports.star_join_orders(spark, sf001).where("monto IS NOT NULL").collect():
+        values.setdefault(r["categoria"], []).append(r["monto"])
+    got = sales_reports.approx_amount_quantiles_by_category(spark, sf001).collect()
+    assert {r["categoria"] for r in got} == set(values)
+    for row in got:
+        xs = sorted(values[row["categoria"]])
+        n = len(xs)
+        assert row["n"] == n
+        for q, v in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            slack = 0 if n < 100 else 0.01 * n
+            assert any(abs(rank - target) <= slack for rank in ranks)

@@ -209,3 +209,88 @@ def test_alert_positions_types(spark, sf001):
         "string", "string", "timestamp_ntz", "decimal(9,2)", "decimal(9,6)", "decimal(9,6)"
     ]
     assert rows.count() == R.critical_alerts(spark, sf001).count()
+
+
+def py_time(text):
+    import datetime
+
+    m = re.fullmatch(r"\s*(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}))?(?:Z|[+-]\d{2}:\d{2})?\s*", text or "")
+    if not m:
+        return None
+    try:
+        return datetime.datetime.fromisoformat(f"{m.group(1)} {m.group(2) or '00:00:00'}")
+    except ValueError:
+        return None
+
+
+def py_decimal(text, places):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    if text is None or not re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", text):
+        return None
+    try:
+        value = Decimal(text.strip()).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return value if abs(value) < Decimal(10) ** (9 - places) else None
+
+
+def first_deliveries(folder):
+    """Per sequence number: (arrival, decoded object) of its first delivery."""
+    import datetime
+
+    out = {}
+    for batch in sorted(pq.read_table(os.path.join(folder, "lotes_iot.parquet")).to_pylist(), key=lambda b: b["lote_id"]):
+        for rec in batch["Records"] or []:
+            k = rec["kinesis"]
+            if k["sequenceNumber"] in out:
+                continue
+            arrival = datetime.datetime(1970, 1, 1) + datetime.timedelta(
+                microseconds=round(k["approximateArrivalTimestamp"] * 1e6))
+            out[k["sequenceNumber"]] = (arrival, py_object(py_payload(k["data"])), py_outcome(k["data"]))
+    return out
+
+
+def as_text(obj, key):
+    return None if obj.get(key) is None else str(obj[key])
+
+
+def test_positions_and_daily_alerts_match_python(spark, folder):
+    firsts = first_deliveries(folder)
+    got = {r["sequence_number"]: r for r in R.alert_positions(spark, folder).collect()}
+    expected = {s: obj for s, (_, obj, outcome) in firsts.items() if outcome == "alert"}
+    assert set(got) == set(expected)
+    daily = {}
+    for seq, obj in expected.items():
+        row = got[seq]
+        assert row["reading_time"] == py_time(as_text(obj, "timestamp"))
+        assert row["temperatura"] == py_decimal(as_text(obj, "temperatura"), 2)
+        assert row["latitud"] == py_decimal(as_text(obj, "latitud"), 6)
+        key = (obj.get("vehiculo"), None if row["reading_time"] is None else row["reading_time"].date())
+        n, peak = daily.get(key, (0, None))
+        t = row["temperatura"]
+        daily[key] = (n + 1, peak if t is None or (peak is not None and peak >= t) else t)
+    per_day = {(r["vehiculo"], r["day"]): (r["alerts"], r["max_temperature"])
+               for r in R.alerts_per_vehicle_day(spark, folder).collect()}
+    assert per_day == daily
+
+
+def test_late_messages_match_python(spark, folder):
+    firsts = first_deliveries(folder)
+    expected = {}
+    for arrival, obj, _ in firsts.values():
+        if obj is None:
+            continue
+        read = py_time(None if obj.get("timestamp") is None else str(obj["timestamp"]))
+        if read is None:
+            continue
+        lag = (arrival - read).total_seconds() / 3600
+        if lag > 1:
+            key = (None if obj.get("vehiculo") is None else str(obj["vehiculo"]), arrival.date())
+            n, worst = expected.get(key, (0, 0.0))
+            expected[key] = (n + 1, max(worst, lag))
+    got = {(r["vehiculo"], r["arrival_day"]): (r["late"], r["max_lag_hours"])
+           for r in R.late_messages(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for k, (n, worst) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - worst) < 1e-6
