@@ -357,13 +357,15 @@ def orders_exposed_to_alerts(deliveries: DataFrame, readings: DataFrame) -> Data
 # ---------------------------------------------------------------- crews
 
 
-def fleet_crew_components(deliveries: DataFrame, max_rounds: int = 100) -> DataFrame:
+def fleet_crew_components(deliveries: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of the driver-truck graph, by min-label propagation.
 
     Every node starts with its own code as label; each round a node takes the
     smallest label among itself and its neighbours, on both sides of the
-    bipartite graph.  Rounds repeat until no label changes, and every round's
-    labels are checkpointed so lineage stays short.
+    bipartite graph.  Rounds repeat until no label changes (the number of
+    rounds follows the graph's diameter), and every round's labels are
+    checkpointed so lineage stays short.  With ``max_rounds`` set, a graph
+    that has not settled by then raises instead of returning partial crews.
     """
     from rutalake.session import cut_lineage
 
@@ -375,7 +377,11 @@ def fleet_crew_components(deliveries: DataFrame, max_rounds: int = 100) -> DataF
     trucks = deliveries.where(F.col("vehiculo").isNotNull()).select(F.col("vehiculo").alias("t")).distinct()
     dl = cut_lineage(drivers.select("d", F.col("d").alias("label")))
     tl = cut_lineage(trucks.select("t", F.col("t").alias("label")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"crew labels still changing after {max_rounds} rounds")
         t_new = (
             edges.join(dl, "d").groupBy("t").agg(F.min("label").alias("_m"))
             .join(tl, "t", "right")
