@@ -104,7 +104,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     ranked = ordered_prefix(per_score, [F.col(score).asc()], {"_neg_through": F.col("_neg")})
     wins = (F.col("_neg_through") - F.col("_neg") + F.col("_neg") / 2.0) * F.col("_pos")
     return ranked.agg(
-        (F.sum(wins) / (F.sum("_pos") * F.sum("_neg"))).alias("roc_auc")
+        (F.sum(wins) / F.nullif(F.sum("_pos") * F.sum("_neg"), F.lit(0))).alias("roc_auc")
     )
 
 

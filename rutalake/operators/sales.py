@@ -90,8 +90,9 @@ def revenue_pareto_customers(fact: DataFrame) -> DataFrame:
     )
     total = per_customer.agg(F.sum("revenue").alias("total"))
     out = ranked.crossJoin(total)
-    share = F.col("running").cast("double") / F.col("total").cast("double")
-    prev_share = (F.col("running") - F.col("revenue")).cast("double") / F.col("total").cast("double")
+    total = F.nullif(F.col("total").cast("double"), F.lit(0.0))
+    share = F.col("running").cast("double") / total
+    prev_share = (F.col("running") - F.col("revenue")).cast("double") / total
     return out.select(
         F.col("rank").cast("long").alias("rank"),
         "id_cliente",
@@ -141,7 +142,7 @@ def customer_rank_in_zone(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return out.select(
         "zona", "id_cliente", "revenue",
         F.col("zone_rank").cast("int").alias("zone_rank"),
-        (F.col("revenue").cast("double") / F.col("_zone_total").cast("double")).alias("zone_share"),
+        (F.col("revenue").cast("double") / F.nullif(F.col("_zone_total").cast("double"), F.lit(0.0))).alias("zone_share"),
     )
 
 

@@ -1,5 +1,5 @@
 WITH r AS (
-  SELECT DISTINCT vehiculo, timestamp FROM sensores WHERE vehiculo IS NOT NULL
+  SELECT vehiculo, timestamp FROM distinct_readings WHERE vehiculo IS NOT NULL
 ), g AS (
   SELECT vehiculo, timestamp,
     (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY vehiculo ORDER BY timestamp))) / 6e7 AS gap
