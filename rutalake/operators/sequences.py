@@ -75,16 +75,40 @@ def gap_runs(df: DataFrame, keys: Sequence[str], ts: str, gap: str, out: str = "
     A run is a maximal sequence of one key's rows, ordered by ``ts``, where
     no step between consecutive rows exceeds ``gap`` (a Spark interval text
     such as ``"30 minutes"``); exactly ``gap`` continues the run.
+
+    One pass over the rows, partitioned by (key, day): each row's step from
+    its predecessor inside the day marks the runs that start inside the day.
+    A per-(key, day) summary (first and last time, last start inside the
+    day) decides whether each day's first row starts a run and which run is
+    open when the day begins; that summary is joined back to the rows.
     """
-    with_prev = running_max(df, keys, [ts], F.col(ts), "_prev_ts", inclusive=False)
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev_ts").isNull() | (F.col(ts) > F.col("_prev_ts") + F.expr(f"INTERVAL {gap}")),
-            F.col(ts),
-        ),
-    ).drop("_prev_ts")
-    return running_max(starts, keys, [ts], F.col("_start"), out, inclusive=True).drop("_start")
+    limit = F.expr(f"INTERVAL {gap}")
+    t = F.col(ts)
+    staged = df.withColumn(_BUCKET, F.to_date(t))
+    part = [*keys, _BUCKET]
+    w_rows = Window.partitionBy(*part).orderBy(t)
+    prev = F.lag(t).over(w_rows)
+    staged = staged.withColumn("_inner_start", F.when(prev.isNotNull() & (t > prev + limit), t))
+    w_upto = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = staged.withColumn("_inner_open", F.max("_inner_start").over(w_upto))
+
+    days = staged.groupBy(*part).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.max("_inner_start").alias("_last_inner")
+    )
+    w_days = Window.partitionBy(*keys).orderBy(_BUCKET)
+    prev_last = F.lag("_last").over(w_days)
+    days = days.withColumn(
+        "_opens", F.when(prev_last.isNull() | (F.col("_first") > prev_last + limit), F.col("_first"))
+    )
+    days = days.withColumn("_day_last_start", F.coalesce("_last_inner", "_opens"))
+    carried = F.max("_day_last_start").over(w_days.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(*part, F.coalesce(F.col("_opens"), carried).alias("_entry"))
+    days = _renamed(days, part, "_c")
+
+    joined = staged.join(days, _null_safe_on(part, "_c"), "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns], F.coalesce(F.col("_inner_open"), F.col("_entry")).alias(out)
+    )
 
 
 def ordered_prefix(
