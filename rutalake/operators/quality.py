@@ -306,41 +306,57 @@ def data_quality_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every quality rule over the sales, delivery and sensor tables, never failing.
 
     Sales tables are typed and deduplicated first; deliveries and readings are
-    taken as given.
+    taken as given.  The row rules of a table share one aggregate; key
+    conflicts, orphan references and non-numeric amounts each come from one
+    aggregate over their check's result.  A rule without findings reports 0.
     """
     typed = typed_sales(raw)
-    order_of_tables = ["clientes", "catalogo", "pedidos", "entregas", "sensores"]
-    parts = []
-
-    def emit(table: str, rule: str, violations: DataFrame, seq: int) -> None:
-        parts.append(violations.select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-            F.col("v").cast("long").alias("violations"),
-        ))
-
-    for name in order_of_tables:
-        df = typed[name] if name in typed else raw[name]
-        emit(name, "not_empty", df.agg(not_empty().alias("v")), 0)
-    for name in ("clientes", "catalogo", "pedidos"):
-        key = _KEYS[name]
-        emit(name, "key_not_null", typed[name].agg(key_not_null(key).alias("v")), 1)
-    uniq = check_key_unique(typed)
-    for name in ("clientes", "catalogo", "pedidos"):
-        emit(name, "key_unique", uniq.where(F.col("table_name") == name).agg(F.count(F.lit(1)).alias("v")), 2)
-    emit("pedidos", "positive_amount", typed["pedidos"].agg(positive("monto").alias("v")), 3)
-    emit("pedidos", "numeric_amount",
-         check_numeric_amounts(raw["pedidos"]).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v")), 4)
-    fks = check_foreign_keys(raw)
-    seq = 5
+    spark = raw["clientes"].sparkSession
+    rules = []
+    for name in ("clientes", "catalogo", "pedidos", "entregas", "sensores"):
+        rules.append((name, "not_empty"))
+        if name in _KEYS:
+            rules += [(name, "key_not_null"), (name, "key_unique")]
+        if name == "pedidos":
+            rules += [(name, "positive_amount"), (name, "numeric_amount")]
+    relations = {}
     for contract in (C.ORDER, C.DELIVERY, C.READING):
         for fk in contract.foreign_keys:
-            rel = fk.relation(contract.name)
-            emit(contract.name, f"foreign_key:{fk.parent}.{fk.parent_column}",
-                 fks.where(F.col("relation") == rel).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v")), seq)
-            seq += 1
-    out = parts[0]
+            rule = f"foreign_key:{fk.parent}.{fk.parent_column}"
+            rules.append((contract.name, rule))
+            relations[fk.relation(contract.name)] = (contract.name, rule)
+
+    parts = []
+    for name in ("clientes", "catalogo", "pedidos", "entregas", "sensores"):
+        df = typed.get(name, raw.get(name))
+        row_rules = {"not_empty": not_empty()}
+        if name in _KEYS:
+            row_rules["key_not_null"] = key_not_null(_KEYS[name])
+        if name == "pedidos":
+            row_rules["positive_amount"] = positive("monto")
+        counts = df.agg(*[agg.alias(rule) for rule, agg in row_rules.items()])
+        parts.append(counts.unpivot([], list(row_rules), "rule", "violations")
+                     .withColumn("table_name", F.lit(name)))
+    parts.append(
+        check_key_unique(typed).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("rule", F.lit("key_unique"))
+    )
+    parts.append(
+        check_numeric_amounts(raw["pedidos"]).agg(F.sum("rows").alias("violations"))
+        .withColumn("rule", F.lit("numeric_amount")).withColumn("table_name", F.lit("pedidos"))
+    )
+    relation_names = F.create_map(*[x for rel, (t, r) in relations.items() for x in (F.lit(rel), F.lit(f"{t}|{r}"))])
+    fks = check_foreign_keys(raw).groupBy("relation").agg(F.sum("rows").alias("violations"))
+    fks = fks.select(F.split(relation_names[F.col("relation")], r"\|").alias("_tr"), "violations")
+    parts.append(fks.select(F.col("_tr")[0].alias("table_name"), F.col("_tr")[1].alias("rule"), "violations"))
+
+    found = parts[0].select("table_name", "rule", F.col("violations").cast("long").alias("violations"))
     for p in parts[1:]:
-        out = out.unionByName(p)
+        found = found.unionByName(p.select("table_name", "rule", F.col("violations").cast("long").alias("violations")))
+    listed = spark.createDataFrame(rules, "table_name string, rule string")
+    out = listed.join(found, ["table_name", "rule"], "left")
     return out.select(
-        "table_name", "rule", "violations", (F.col("violations") == 0).alias("passed")
+        "table_name", "rule",
+        F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
+        (F.coalesce(F.col("violations"), F.lit(0)) == 0).alias("passed"),
     )
