@@ -90,8 +90,8 @@ def train_critical_label_model(readings: DataFrame, holdout_share: float = 0.2)
     return TrainedModel(model, cutoff, metrics)
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Exact area under the ROC curve as a one-row DataFrame (column ``roc_auc``).
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
+    """Exact area under the ROC curve (None without both classes).
 
     Scores are counted per distinct value (positives and negatives), the
     negatives below each value come from a distributed prefix sum, and the
@@ -105,7 +105,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     wins = (F.col("_neg_through") - F.col("_neg") + F.col("_neg") / 2.0) * F.col("_pos")
     return ranked.agg(
         (F.sum(wins) / F.nullif(F.sum("_pos") * F.sum("_neg"), F.lit(0))).alias("roc_auc")
-    )
+    ).first()[0]
 
 
 def evaluate(model: PipelineModel, data: DataFrame, split: str) -> DataFrame:
@@ -120,4 +120,4 @@ def evaluate(model: PipelineModel, data: DataFrame, split: str) -> DataFrame:
         F.avg(hit.cast("double")).alias("accuracy"),
         (F.count_if(tp) / F.nullif(F.count_if(F.col("prediction") == 1), F.lit(0))).alias("precision"),
         (F.count_if(tp) / F.nullif(F.count_if(F.col("label") == 1), F.lit(0))).alias("recall"),
-    ).crossJoin(auc).select(F.lit(split).alias("split"), "*")
+    ).select(F.lit(split).alias("split"), "*", F.lit(auc).cast("double").alias("roc_auc"))

@@ -279,13 +279,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         columns = df.sparkSession.createDataFrame(
             [(i, f.name) for i, f in enumerate(df.schema.fields)], "pos int, column_name string"
         )
-        total = df.agg(F.count(F.lit(1)).alias("n"))
         prof = (
-            columns.join(prof.drop("column_name"), "pos", "left").crossJoin(total)
+            columns.join(prof.drop("column_name"), "pos", "left")
             .select(
                 F.lit(name).alias("table_name"),
                 "column_name",
-                F.col("n").cast("long").alias("rows"),
+                F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                 F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
                 F.coalesce("blanks", F.lit(0)).cast("long").alias("blanks"),
                 F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),

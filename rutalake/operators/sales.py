@@ -88,9 +88,11 @@ def revenue_pareto_customers(fact: DataFrame) -> DataFrame:
     ranked = ordered_prefix(
         per_customer, order, {"rank": F.lit(1).cast("long"), "running": F.col("revenue")}
     )
-    total = per_customer.agg(F.sum("revenue").alias("total"))
-    out = ranked.crossJoin(total)
-    total = F.nullif(F.col("total").cast("double"), F.lit(0.0))
+    # The grand total is one number; it comes back to the Spark driver and
+    # enters the plan as a literal.
+    grand_total = per_customer.agg(F.sum("revenue").cast("double")).first()[0]
+    out = ranked
+    total = F.nullif(F.lit(grand_total).cast("double"), F.lit(0.0))
     share = F.col("running").cast("double") / total
     prev_share = (F.col("running") - F.col("revenue")).cast("double") / total
     return out.select(
