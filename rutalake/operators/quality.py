@@ -85,6 +85,12 @@ def with_reasons(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFram
     return df.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
+def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows with ``reasons``) under ``rules`` of (name, broken)."""
+    checked = with_reasons(df, rules)
+    return checked.where("valid").drop("reasons", "valid"), checked.where(~F.col("valid")).drop("valid")
+
+
 def quarantine(table: str, typed: DataFrame, names: Sequence[str] = QUARANTINE_RULES) -> DataFrame:
     """Typed rows of ``table`` with their broken rules and a ``valid`` flag."""
     return with_reasons(typed, row_rules(table, typed, names))

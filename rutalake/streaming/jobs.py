@@ -32,12 +32,17 @@ from rutalake.operators.sequences import gap_runs
 
 
 def batch_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the batch files of ``folder`` matching ``pattern``, schema declared."""
-    reader = spark.readStream.schema(C.LOTES_IOT).option("pathGlobFilter", pattern)
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream the batch files of ``folder`` matching ``pattern``, schema declared.
+
+    ``fmt`` is any file source with the envelope layout, such as ``parquet``
+    or ``json`` (one envelope object per line); a batch without ``Records``
+    reads as NULL and yields no records.
+    """
+    reader = spark.readStream.format(fmt).schema(C.LOTES_IOT).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 @dataclass

@@ -189,3 +189,13 @@ def test_length_violations_brute_force(spark, sf001):
 def test_parse_orders_keeps_every_row(spark, sf001):
     raw = read_raw(spark, sf001, "pedidos")
     assert type_orders(raw).count() == raw.count()
+
+
+def test_split_valid_law(spark):
+    # Made-up rows: a NULL key, a zero amount, both, and a clean row.
+    df = spark.createDataFrame([(None, 5.0), ("a", 0.0), (None, -1.0), ("b", 2.0)], "k string, m double")
+    rules = [("null_key", F.col("k").isNull()), ("non_positive", F.coalesce(F.col("m") <= 0, F.lit(False)))]
+    valid, rejected = quality.split_valid(df, rules)
+    assert valid.count() + rejected.count() == df.count()
+    reasons = sorted(tuple(r["reasons"]) for r in rejected.collect())
+    assert reasons == [("non_positive",), ("null_key",), ("null_key", "non_positive")]

@@ -123,3 +123,11 @@ def test_dead_letter_rate_equals_batch(spark, sf001):
     expected = hourly.select(F.col("w.start").alias("window_start"), "reason", F.col("w.end").alias("window_end"),
                              F.col("count").alias("dead_letters"))
     assert same_rows(stream_reports.stream_dead_letter_rate(spark, sf001), expected)
+
+
+def test_json_envelopes_stream_like_parquet(spark, sf001, scratch):
+    src = os.path.join(scratch, "json")
+    spark.read.parquet(os.path.join(sf001, "lotes_iot.parquet")).write.json(src)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    S.run_alert_stream(S.batch_stream(spark, src, "*.json", fmt="json"), out, cp)
+    assert same_rows(S.read_alerts(spark, out), telemetry_reports.critical_alerts(spark, sf001))
