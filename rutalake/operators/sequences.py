@@ -120,8 +120,9 @@ def ordered_prefix(
     """Add inclusive running sums along a total ``order`` within ``partition_by``.
 
     The rows are range-partitioned by the sort; each partition computes local
-    running sums, and per-partition totals (one row per partition and group,
-    a size bounded by the partition count) give every partition its offset.
+    running sums, and per-partition totals give each group that continues
+    from earlier partitions its offset.  Such groups number at most one per
+    partition, so the offsets broadcast is bounded by the partition count.
     No step moves all rows of a group into one task.
     """
     sorted_df = df.orderBy(*[F.col(p).asc_nulls_first() for p in partition_by], *order)
@@ -140,10 +141,13 @@ def ordered_prefix(
     w_off = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_pid", *partition_by,
+        F.count(F.lit(1)).over(w_off).alias("_earlier"),
         *[F.sum(f"_tot_{n}").over(w_off).alias(f"_off_{n}") for n in sums],
     )
-    # offsets has one row per (partition, group) pair present in a partition:
-    # at most the partition count plus the group count, so it is broadcast.
+    # Only a group that began in an earlier partition needs an offset, and
+    # each partition holds at most one such group (its first): the broadcast
+    # side is bounded by the partition count, not by the number of groups.
+    offsets = offsets.where(F.col("_earlier") > 0).drop("_earlier")
     offsets = F.broadcast(_renamed(offsets, ["_pid", *partition_by], "_o"))
     joined = local.join(offsets, _null_safe_on(["_pid", *partition_by], "_o"), "left")
     return joined.select(

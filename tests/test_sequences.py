@@ -9,7 +9,8 @@ from __future__ import annotations
 import datetime
 import random
 
-from hypothesis import given, settings
+import pytest
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,6 +19,18 @@ from rutalake.operators.sequences import exact_percentiles, gap_runs, ordered_pr
 BASE = datetime.datetime(2025, 1, 1)
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep shuffles at several partitions so groups cross partition borders."""
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")
+    old = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "false")
+    spark.conf.set(keys[1], "7")
+    yield
+    for k, v in zip(keys, old):
+        spark.conf.set(k, v)
+
+
 def series(seed: int, n: int = 300):
     rnd = random.Random(seed)
     rows = []
@@ -28,7 +41,7 @@ def series(seed: int, n: int = 300):
     return rows
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=10_000))
 def test_gap_runs_matches_sequential(spark, seed):
     rows = series(seed)
@@ -50,7 +63,7 @@ def test_gap_runs_matches_sequential(spark, seed):
     assert got == sorted(expected, key=repr)
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=10_000))
 def test_running_max_matches_sequential(spark, seed):
     rows = series(seed)
@@ -65,13 +78,14 @@ def test_running_max_matches_sequential(spark, seed):
             last[k] = t
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=10_000))
 def test_prefix_percentiles_and_top_k(spark, seed):
     rnd = random.Random(seed)
     rows = [(rnd.choice(["HOT"] * 5 + ["a", "b", None]), float(rnd.randint(0, 50)), i) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, x double, id int")
     pre = ordered_prefix(df, [F.col("x").asc(), F.col("id").asc()], {"n": F.lit(1), "s": F.col("x")}, ["g"])
+    assert pre.rdd.getNumPartitions() > 1
     for r in pre.collect():
         before = [x for g, x, i in rows if g == r["g"] and (x, i) <= (r["x"], r["id"])]
         assert (r["n"], r["s"]) == (len(before), sum(before))
