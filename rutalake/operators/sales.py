@@ -135,7 +135,7 @@ def customer_rank_in_zone(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("zona").alias("_z"), F.col("revenue").alias("_rv"),
         (F.col("_through") - F.col("_n") + 1).alias("zone_rank"),
     )
-    totals = placed.groupBy("zona").agg(F.sum("revenue").alias("_zone_total"))
+    totals = ties.groupBy("zona").agg(F.sum(F.col("revenue") * F.col("_n")).alias("_zone_total"))
     totals = totals.select(F.col("zona").alias("_tz"), "_zone_total")
     out = (
         placed.join(ahead, F.col("zona").eqNullSafe(F.col("_z")) & (F.col("revenue") == F.col("_rv")))
