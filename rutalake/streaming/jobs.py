@@ -9,10 +9,14 @@ exactly-once results.
 
 Stateful reports run in update mode and write each micro-batch's changed
 rows; the current state is the newest change per key.  Deduplication of
-redelivered messages keeps one state entry per message id and no watermark:
-reading times are zone-less and late readings must never be dropped, so the
-state store grows with the number of distinct messages (use the RocksDB
-state store provider for large streams).
+redelivered messages keeps one state entry per message id.  By default
+there is no watermark: late readings must never be dropped, so the state
+store grows with the number of distinct messages (use the RocksDB state
+store provider).  A source that redelivers only within a known horizon (its
+retention period) can pass ``redelivery_horizon``: duplicates are then
+recognised within that time of the batch's receipt, and state older than the
+horizon is released.  Reading times play no part in it, so late readings
+still count.
 """
 
 from __future__ import annotations
@@ -45,6 +49,23 @@ def batch_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.load(folder)
 
 
+def unique_messages(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """One record per sequence number across micro-batches.
+
+    With ``redelivery_horizon`` (such as ``"24 hours"``) deduplication keeps
+    state only for that long after a batch's receipt time; without it, state
+    is kept for every message ever seen.
+    """
+    if redelivery_horizon is None:
+        return records.dropDuplicates(["sequence_number"])
+    received = records.withColumn("_received", F.col("recibido").cast("timestamp"))
+    return (
+        received.withWatermark("_received", redelivery_horizon)
+        .dropDuplicatesWithinWatermark(["sequence_number"])
+        .drop("_received")
+    )
+
+
 @dataclass
 class StreamRun:
     """Outcome of running a streaming job until its input is consumed."""
@@ -79,7 +100,8 @@ def read_batches(spark: SparkSession, root: str, columns: Sequence[str]) -> Data
 # ---------------------------------------------------------------- alerts
 
 
-def run_alert_stream(stream: DataFrame, out_root: str, checkpoint: str) -> StreamRun:
+def run_alert_stream(stream: DataFrame, out_root: str, checkpoint: str,
+                     redelivery_horizon: str | None = None) -> StreamRun:
     """Classify every record; append alerts and dead letters, one message once.
 
     Per micro-batch counts of records, processed records and alerts (before
@@ -94,7 +116,7 @@ def run_alert_stream(stream: DataFrame, out_root: str, checkpoint: str) -> Strea
         F.count_if(F.col("processed")).alias("processed"),
         F.count_if(F.col("outcome") == M.ALERT).alias("alerts"),
     )
-    unique = observed.dropDuplicates(["sequence_number"])
+    unique = unique_messages(observed, redelivery_horizon)
     alerts_root, dead_root = os.path.join(out_root, "alerts"), os.path.join(out_root, "dead_letters")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -144,9 +166,9 @@ def latest_state(spark: SparkSession, out_root: str, keys: Sequence[str], values
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def alert_counts_by_window(stream: DataFrame) -> DataFrame:
+def alert_counts_by_window(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Distinct alerts per truck and hour of reading time (update mode)."""
-    alerts = T.classified_records(stream).where(F.col("outcome") == M.ALERT).dropDuplicates(["sequence_number"])
+    alerts = unique_messages(T.classified_records(stream).where(F.col("outcome") == M.ALERT), redelivery_horizon)
     timed = alerts.select("vehiculo", parse_timestamp("timestamp", allow_z=True).alias("reading_time"))
     hourly = timed.where(F.col("reading_time").isNotNull()).groupBy(
         "vehiculo", F.window("reading_time", "1 hour").alias("w")
@@ -186,13 +208,13 @@ def processed_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def session_messages(stream: DataFrame) -> DataFrame:
+def session_messages(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Distinct processed messages with a truck and a reading time (append mode)."""
     ok = T.classified_records(stream).where(F.col("processed") & F.col("vehiculo").isNotNull())
     ok = ok.withColumn("reading_time", parse_timestamp("timestamp", allow_z=True)).where(
         F.col("reading_time").isNotNull()
     )
-    return ok.dropDuplicates(["sequence_number"]).select(
+    return unique_messages(ok, redelivery_horizon).select(
         "sequence_number", "vehiculo", "reading_time", (F.col("outcome") == M.ALERT).alias("is_alert")
     )
 
@@ -218,10 +240,10 @@ def vehicle_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     )
 
 
-def dead_letter_rate(stream: DataFrame) -> DataFrame:
+def dead_letter_rate(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Distinct failed messages per hour of arrival and reason (update mode)."""
     failed = T.classified_records(stream).where(F.col("outcome").isin(*M.DEAD_LETTER_OUTCOMES))
-    unique = failed.dropDuplicates(["sequence_number"])
+    unique = unique_messages(failed, redelivery_horizon)
     hourly = unique.groupBy(F.window("arrival", "1 hour").alias("w"), F.col("outcome").alias("reason")).agg(
         F.count(F.lit(1)).alias("dead_letters")
     )

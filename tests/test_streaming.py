@@ -131,3 +131,12 @@ def test_json_envelopes_stream_like_parquet(spark, sf001, scratch):
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     S.run_alert_stream(S.batch_stream(spark, src, "*.json", fmt="json"), out, cp)
     assert same_rows(S.read_alerts(spark, out), telemetry_reports.critical_alerts(spark, sf001))
+
+
+def test_bounded_redelivery_state_gives_same_alerts(spark, sf001, scratch):
+    src, out, cp = (os.path.join(scratch, p) for p in ("src", "out", "cp"))
+    for path, part in split_batches(sf001, src, 3):
+        pq.write_table(part, path)
+    S.run_alert_stream(S.batch_stream(spark, src, max_files_per_trigger=1), out, cp, redelivery_horizon="24 hours")
+    assert same_rows(S.read_alerts(spark, out), telemetry_reports.critical_alerts(spark, sf001))
+    assert same_rows(S.read_dead_letters(spark, out), telemetry_reports.dead_letter_records(spark, sf001))
