@@ -12,6 +12,7 @@ from rutalake.functions.parsing import is_number_text, parse_decimal, parse_numb
 
 T = datetime.datetime
 
+# Made-up texts covering accepted forms, impossible dates and junk.
 TIMES = [
     ("2025-03-04 05:06:07", T(2025, 3, 4, 5, 6, 7)),
     ("2025-03-04T05:06:07", T(2025, 3, 4, 5, 6, 7)),
@@ -28,6 +29,7 @@ TIMES = [
     ("2025-03-04T05:06:07Z", None),
     ("2025-03-04 05:06:07.5", None),
 ]
+# Made-up amount texts: valid notations and the kinds of junk exports carry.
 NUMBERS = [
     ("12", 12.0), ("-3.50", -3.5), (" 105.38 ", 105.38), (".5", 0.5), ("5.", 5.0), ("1.5e3", 1500.0),
     ("+2E-2", 0.02), ("0", 0.0), ("abc", None), ("N/A", None), ("12,50", None), ("$45.00", None),
