@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
+_PART = "_part"
 
 
 def _renamed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
@@ -48,21 +48,27 @@ def running_max(
     ``inclusive`` the current row counts too.  Values must grow with the
     order for carry-forward use (times of earlier events), which makes the
     max the latest value.
+
+    The key and bucket travel as one struct column: struct equality treats
+    NULL fields as equal, so a NULL key is its own group, and the window, the
+    per-bucket summary and the join back all share one hash partitioning.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     bucket_col = bucket if bucket is not None else F.to_date(order_cols[0])
-    staged = df.withColumn(_BUCKET, bucket_col).withColumn("_value", value)
-    part = [*keys, _BUCKET]
+    staged = df.withColumn(_PART, F.struct(F.struct(*keys).alias("k"), bucket_col.alias("b")))
+    staged = staged.withColumn("_value", value)
     frame_end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_local = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     staged = staged.withColumn("_within", F.max("_value").over(w_local))
 
-    per_bucket = staged.groupBy(*part).agg(F.max("_value").alias("_bucket_max"))
-    w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*part, F.max("_bucket_max").over(w_carry).alias("_carried"))
-    carried = _renamed(carried, part, "_c")
-
-    joined = staged.join(carried, _null_safe_on(part, "_c"), "left")
+    per_bucket = staged.groupBy(_PART).agg(F.max("_value").alias("_bucket_max"))
+    w_carry = Window.partitionBy(F.col(f"{_PART}.k")).orderBy(F.col(f"{_PART}.b")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = per_bucket.select(
+        F.col(_PART).alias("_cpart"), F.max("_bucket_max").over(w_carry).alias("_carried")
+    )
+    joined = staged.join(carried, F.col(_PART) == F.col("_cpart"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.greatest(F.col("_within"), F.col("_carried")).alias(out),
@@ -80,32 +86,31 @@ def gap_runs(df: DataFrame, keys: Sequence[str], ts: str, gap: str, out: str = "
     its predecessor inside the day marks the runs that start inside the day.
     A per-(key, day) summary (first and last time, last start inside the
     day) decides whether each day's first row starts a run and which run is
-    open when the day begins; that summary is joined back to the rows.
+    open when the day begins; that summary is joined back to the rows on the
+    same partitioning.
     """
     limit = F.expr(f"INTERVAL {gap}")
     t = F.col(ts)
-    staged = df.withColumn(_BUCKET, F.to_date(t))
-    part = [*keys, _BUCKET]
-    w_rows = Window.partitionBy(*part).orderBy(t)
+    staged = df.withColumn(_PART, F.struct(F.struct(*keys).alias("k"), F.to_date(t).alias("b")))
+    w_rows = Window.partitionBy(_PART).orderBy(t)
     prev = F.lag(t).over(w_rows)
     staged = staged.withColumn("_inner_start", F.when(prev.isNotNull() & (t > prev + limit), t))
     w_upto = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_inner_open", F.max("_inner_start").over(w_upto))
 
-    days = staged.groupBy(*part).agg(
+    days = staged.groupBy(_PART).agg(
         F.min(t).alias("_first"), F.max(t).alias("_last"), F.max("_inner_start").alias("_last_inner")
     )
-    w_days = Window.partitionBy(*keys).orderBy(_BUCKET)
+    w_days = Window.partitionBy(F.col(f"{_PART}.k")).orderBy(F.col(f"{_PART}.b"))
     prev_last = F.lag("_last").over(w_days)
     days = days.withColumn(
         "_opens", F.when(prev_last.isNull() | (F.col("_first") > prev_last + limit), F.col("_first"))
     )
     days = days.withColumn("_day_last_start", F.coalesce("_last_inner", "_opens"))
     carried = F.max("_day_last_start").over(w_days.rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select(*part, F.coalesce(F.col("_opens"), carried).alias("_entry"))
-    days = _renamed(days, part, "_c")
+    days = days.select(F.col(_PART).alias("_dpart"), F.coalesce(F.col("_opens"), carried).alias("_entry"))
 
-    joined = staged.join(days, _null_safe_on(part, "_c"), "left")
+    joined = staged.join(days, F.col(_PART) == F.col("_dpart"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col("_inner_open"), F.col("_entry")).alias(out)
     )
