@@ -201,10 +201,10 @@ def exact_percentiles(
     are kept and combined per group.
     """
     rows = df.where(F.col(value).isNotNull()).select(*group, value)
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy(F.struct(*group).alias("_gkey")).agg(F.count(F.lit(1)).alias("_n"))
     numbered = ordered_prefix(rows, [F.col(value).asc()], {"_pos": F.lit(1).cast("long")}, partition_by=group)
-    counts_r = _renamed(counts, group, "_g")
-    located = numbered.join(counts_r, _null_safe_on(group, "_g"))
+    # One struct key: NULL groups match each other and the join stays an equi-join.
+    located = numbered.join(counts, F.struct(*group) == F.col("_gkey"))
     keep = None
     aggs = []
     for name, q in quantiles.items():
