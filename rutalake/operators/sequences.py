@@ -21,7 +21,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_part"
 
 
 def _renamed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
@@ -32,6 +31,26 @@ def _null_safe_on(cols: Sequence[str], prefix: str) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(prefix + c)) for c in cols])
 
 
+def _with_part(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """Add never-NULL columns that identify (key, bucket) groups.
+
+    Each key becomes a NULL flag and its text with NULL as empty text, so
+    equality on these plain columns matches NULL keys to each other.  The
+    window partitioning and the join back use the same columns, so the rows
+    are shuffled once.
+    """
+    parts = []
+    for i, k in enumerate([*keys, "_bucket_value"]):
+        c = bucket if k == "_bucket_value" else F.col(k)
+        df = df.withColumn(f"_pn{i}", c.isNull()).withColumn(f"_pv{i}", F.coalesce(c.cast("string"), F.lit("")))
+        parts += [f"_pn{i}", f"_pv{i}"]
+    return df, parts
+
+
+def _same_part(parts: Sequence[str], prefix: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(p) == F.col(prefix + p) for p in parts])
+
+
 def running_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,27 +67,20 @@ def running_max(
     ``inclusive`` the current row counts too.  Values must grow with the
     order for carry-forward use (times of earlier events), which makes the
     max the latest value.
-
-    The key and bucket travel as one struct column: struct equality treats
-    NULL fields as equal, so a NULL key is its own group, and the window, the
-    per-bucket summary and the join back all share one hash partitioning.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     bucket_col = bucket if bucket is not None else F.to_date(order_cols[0])
-    staged = df.withColumn(_PART, F.struct(F.struct(*keys).alias("k"), bucket_col.alias("b")))
-    staged = staged.withColumn("_value", value)
+    staged, parts = _with_part(df.withColumn("_value", value).withColumn("_bsort", bucket_col), keys, bucket_col)
+    key_parts = parts[:-2]
     frame_end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_local = Window.partitionBy(*parts).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     staged = staged.withColumn("_within", F.max("_value").over(w_local))
 
-    per_bucket = staged.groupBy(_PART).agg(F.max("_value").alias("_bucket_max"))
-    w_carry = Window.partitionBy(F.col(f"{_PART}.k")).orderBy(F.col(f"{_PART}.b")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = per_bucket.select(
-        F.col(_PART).alias("_cpart"), F.max("_bucket_max").over(w_carry).alias("_carried")
-    )
-    joined = staged.join(carried, F.col(_PART) == F.col("_cpart"), "left")
+    per_bucket = staged.groupBy(*parts).agg(F.max("_value").alias("_bucket_max"), F.max("_bsort").alias("_bsort"))
+    w_carry = Window.partitionBy(*key_parts).orderBy("_bsort").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*parts, F.max("_bucket_max").over(w_carry).alias("_carried"))
+    carried = _renamed(carried, parts, "_c")
+    joined = staged.join(carried, _same_part(parts, "_c"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.greatest(F.col("_within"), F.col("_carried")).alias(out),
@@ -91,26 +103,28 @@ def gap_runs(df: DataFrame, keys: Sequence[str], ts: str, gap: str, out: str = "
     """
     limit = F.expr(f"INTERVAL {gap}")
     t = F.col(ts)
-    staged = df.withColumn(_PART, F.struct(F.struct(*keys).alias("k"), F.to_date(t).alias("b")))
-    w_rows = Window.partitionBy(_PART).orderBy(t)
+    staged, parts = _with_part(df.withColumn("_bsort", F.to_date(t)), keys, F.to_date(t))
+    key_parts = parts[:-2]
+    w_rows = Window.partitionBy(*parts).orderBy(t)
     prev = F.lag(t).over(w_rows)
     staged = staged.withColumn("_inner_start", F.when(prev.isNotNull() & (t > prev + limit), t))
     w_upto = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_inner_open", F.max("_inner_start").over(w_upto))
 
-    days = staged.groupBy(_PART).agg(
-        F.min(t).alias("_first"), F.max(t).alias("_last"), F.max("_inner_start").alias("_last_inner")
+    days = staged.groupBy(*parts).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.max("_inner_start").alias("_last_inner"),
+        F.max("_bsort").alias("_bsort"),
     )
-    w_days = Window.partitionBy(F.col(f"{_PART}.k")).orderBy(F.col(f"{_PART}.b"))
+    w_days = Window.partitionBy(*key_parts).orderBy("_bsort")
     prev_last = F.lag("_last").over(w_days)
     days = days.withColumn(
         "_opens", F.when(prev_last.isNull() | (F.col("_first") > prev_last + limit), F.col("_first"))
     )
     days = days.withColumn("_day_last_start", F.coalesce("_last_inner", "_opens"))
     carried = F.max("_day_last_start").over(w_days.rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select(F.col(_PART).alias("_dpart"), F.coalesce(F.col("_opens"), carried).alias("_entry"))
+    days = _renamed(days.select(*parts, F.coalesce(F.col("_opens"), carried).alias("_entry")), parts, "_d")
 
-    joined = staged.join(days, F.col(_PART) == F.col("_dpart"), "left")
+    joined = staged.join(days, _same_part(parts, "_d"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col("_inner_open"), F.col("_entry")).alias(out)
     )
