@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import ChainMap
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,12 @@ class WordTokenizer:
             yield b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """A worker's tokenizer, which keeps the words it has learned from task to task."""
+    return WordTokenizer(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Rows (doc_id, start, length, doc_tokens, ids): each document's ids, cut into pieces of a sequence at most.
 
@@ -104,7 +111,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch["text"]]
             numbers = batch["doc_id"].to_pylist()

@@ -26,7 +26,7 @@ KNOWN_WORDS = 1 << 16
 #: Hundredths of the training documents that each round learns from, one after the other.
 ROUNDS = (10, 90)
 _END = 0
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _PART = 1024
 
 
