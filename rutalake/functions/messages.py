@@ -16,7 +16,6 @@ from rutalake.contracts import ALERT_KEYS, CRITICAL_LABEL, MESSAGE_KEYS
 
 # Strict standard base64: groups of four from A-Z a-z 0-9 + /, "=" padding only at the end.
 STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-# A JSON object spans the whole text, surrounding white space aside.
 _OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 
 MESSAGE_SCHEMA = StructType([StructField(k, StringType()) for k in MESSAGE_KEYS])
@@ -36,12 +35,13 @@ def decode_payload(data: Column) -> Column:
 
 
 def object_keys(payload: Column) -> Column:
-    """Top-level keys of a JSON object text; NULL when the text is not an object."""
-    return F.when(payload.rlike(_OBJECT_TEXT), F.json_object_keys(payload))
+    """Top-level keys of a JSON object text; NULL when the text is not one object and nothing else.
 
-
-def is_object(payload: Column) -> Column:
-    return F.coalesce(object_keys(payload).isNotNull(), F.lit(False))
+    A reader of single objects ignores what follows the object.  Inside an
+    array any such text is an error or a second element.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
+    return F.when(payload.rlike(_OBJECT_TEXT) & (F.size(listed) == 1), F.map_keys(F.get(listed, F.lit(0))))
 
 
 def message_fields(payload: Column) -> Column:
@@ -70,9 +70,3 @@ def outcome(payload: Column, evento: Column, missing: Column) -> Column:
         .when(lacks_alert_key, F.lit(MISSING_FIELD))
         .otherwise(F.lit(ALERT))
     )
-
-
-def outcome_of_data(data: Column) -> Column:
-    """Outcome straight from a record's base64 ``data`` (for higher-order functions)."""
-    payload = decode_payload(data)
-    return outcome(payload, message_fields(payload).getField("evento"), missing_keys(payload))

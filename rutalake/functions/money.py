@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(28,2)"
 
 
 def cents(c: Column | str) -> Column:
-    """Round an amount half up to cents as ``decimal(18,2)`` (NULL stays NULL)."""
+    """Round an amount half up to cents as ``decimal(28,2)`` (NULL stays NULL)."""
     c = F.col(c) if isinstance(c, str) else c
     return c.try_cast(CENTS)
 

@@ -40,9 +40,10 @@ def is_number_text(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text to double by :data:`NUMBER_TEXT`; anything else gives NULL."""
+    """Text to double by :data:`NUMBER_TEXT`; anything else, or a number beyond a double, gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(NUMBER_TEXT), strip_space(c).try_cast("double"))
+    number = F.when(c.rlike(NUMBER_TEXT), strip_space(c).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_timestamp(c: Column | str, allow_z: bool = False) -> Column:

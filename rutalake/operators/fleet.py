@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from rutalake.contracts import CRITICAL_LABEL
 from rutalake.functions.geo import haversine_km
+from rutalake.operators.components import connected_components
 from rutalake.operators.sequences import exact_percentiles, gap_runs, running_max
+from rutalake.session import stage
 
 
 def _minutes(start: str, end: str) -> F.Column:
@@ -147,11 +149,13 @@ def vehicle_activity_summary(deliveries: DataFrame, readings: DataFrame) -> Data
 
 def vehicle_trips(readings: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Trips: runs of a truck's readings with no silence longer than ``gap``."""
-    runs = gap_runs(distinct_readings(readings), ["vehiculo"], "timestamp", gap, out="trip_start")
+    instants = distinct_readings(readings).groupBy("vehiculo", "timestamp").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(_is_critical()).alias("critical"))
+    runs = gap_runs(instants, ["vehiculo"], "timestamp", gap, out="trip_start")
     return runs.groupBy("vehiculo", "trip_start").agg(
         F.max("timestamp").alias("trip_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(_is_critical()).alias("critical"),
+        F.sum("readings").alias("readings"),
+        F.sum("critical").alias("critical"),
     ).select("vehiculo", "trip_start", "trip_end", "readings", "critical")
 
 
@@ -190,12 +194,13 @@ def reading_gaps_per_vehicle(readings: DataFrame, long_gap_minutes: float = 60.0
     of the later reading.  The previous time comes from the day-bucketed
     carry-forward, so a busy truck never lands in one task.
     """
-    rows = distinct_readings(readings).select("vehiculo", "timestamp").where(F.col("vehiculo").isNotNull())
+    rows = distinct_readings(readings).where(F.col("vehiculo").isNotNull()).groupBy("vehiculo", "timestamp").agg(
+        F.count(F.lit(1)).alias("_readings"))
     with_prev = running_max(rows, ["vehiculo"], ["timestamp"], F.col("timestamp"), "_prev", inclusive=False)
     gap = _minutes("_prev", "timestamp")
     return with_prev.groupBy("vehiculo", F.to_date("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max(gap).alias("max_gap_minutes"),
+        F.sum("_readings").alias("readings"),
+        F.greatest(F.max(gap), F.when(F.max("_readings") > 1, F.lit(0.0))).alias("max_gap_minutes"),
         F.count_if(gap > long_gap_minutes).alias("long_gaps"),
     )
 
@@ -250,7 +255,7 @@ def approx_temperature_quantiles_per_vehicle(readings: DataFrame, accuracy: int
 
 def _grid_cell(c: str) -> F.Column:
     """Tenth-of-a-degree cell of a coordinate taken as an exact six-place decimal."""
-    return F.floor(F.col(c).cast("decimal(12,6)") * 10).cast("int")
+    return F.floor(F.col(c).try_cast("decimal(12,6)") * 10).cast("int")
 
 
 def alert_grid_heatmap(readings: DataFrame) -> DataFrame:
@@ -318,94 +323,82 @@ def delivery_last_temperature(deliveries: DataFrame, readings: DataFrame) -> Dat
     return _expand_copies(out)
 
 
+def _exposed_deliveries(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
+    """Distinct completed deliveries with critical readings in their loading window, and how many.
+
+    The window runs from 24 hours before the planned time to the actual time,
+    both ends included.  Critical readings are summed per truck and hour
+    first.  A delivery takes whole hours from those sums and only the first
+    and last hour of its window from single instants, so the work for a
+    delivery follows the length of its window and not the number of readings.
+    """
+    done = _with_copies(deliveries.where(F.col("hora_real").isNotNull() & F.col("vehiculo").isNotNull())).withColumn(
+        "_from", F.col("hora_programada") - F.expr("INTERVAL 24 HOURS")).where("_from <= hora_real")
+    first, last = F.date_trunc("hour", "_from"), F.date_trunc("hour", "hora_real")
+    hours = done.withColumn("_hour", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
+    instants = distinct_readings(readings).where(_is_critical()).groupBy(
+        F.col("vehiculo").alias("_v"), F.col("timestamp").alias("_at"), F.date_trunc("hour", "timestamp").alias("_h"),
+    ).agg(F.count(F.lit(1)).alias("_n"), F.max("temperatura").alias("_top"))
+    whole = instants.groupBy("_v", "_h").agg(F.sum("_n").alias("_n"), F.max("_top").alias("_top"))
+    same = (F.col("vehiculo") == F.col("_v")) & (F.col("_hour") == F.col("_h"))
+    inside = (F.col("_at") >= F.col("_from")) & (F.col("_at") <= F.col("hora_real"))
+    at_edge = (F.col("_hour") == first) | (F.col("_hour") == last)
+    found = hours.where(~at_edge).join(whole, same).select(*done.columns, "_n", "_top").unionByName(
+        hours.where(at_edge).join(instants, same & inside).select(*done.columns, "_n", "_top"))
+    return found.groupBy(*done.columns).agg(F.sum("_n").alias("critical_readings"), F.max("_top").alias("max_temperature"))
+
+
 def orders_exposed_to_alerts(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
-    """Deliveries whose truck reported critical readings while loaded.
+    """Deliveries whose truck reported critical readings while loaded."""
+    return _expand_copies(_exposed_deliveries(deliveries, readings).select(
+        "id_pedido", "hora_programada", "vehiculo", "critical_readings", "max_temperature", "_copies"))
+
+
+def driver_vehicle_temperature_exposure(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per driver, completed deliveries and those whose truck was too warm while it was loaded."""
+    drivers = deliveries.where(F.col("conductor").isNotNull()).groupBy("conductor").agg(F.count("hora_real").alias("completed"))
+    exposed = _exposed_deliveries(deliveries, readings).groupBy("conductor").agg(F.sum("_copies").alias("exposed"))
+    return drivers.join(exposed, "conductor", "left").select(
+        "conductor", "completed", F.coalesce("exposed", F.lit(0)).cast("long").alias("exposed"),
+        F.when(F.col("completed") > 0, F.coalesce("exposed", F.lit(0)) / F.col("completed")).alias("exposure_rate"))
+
 
-    The window of a delivery runs from 24 hours before the planned time to
-    the actual time.  Deliveries are expanded to the calendar days their
-    window touches and joined to the critical readings of the same (truck,
-    day), so the range join is an equi-join on bounded buckets.
+def zone_delivery_sla_breaches(deliveries: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Per zone, week and promised service, completed deliveries and those later than agreed.
+
+    An order's latest agreement counts; at equal times the smallest tolerance,
+    then the smallest service.  A delivery is judged if its agreement has a
+    tolerance, and breaches it when it is more minutes late than that.
     """
-    done = _with_copies(
-        deliveries.where(F.col("hora_real").isNotNull() & F.col("vehiculo").isNotNull())
-        .select("id_pedido", "hora_programada", "hora_real", "vehiculo")
-    ).withColumn("_from", F.col("hora_programada") - F.expr("INTERVAL 24 HOURS"))
-    days = done.withColumn(
-        "_day",
-        F.explode(F.sequence(F.to_date("_from"), F.greatest(F.to_date("hora_real"), F.to_date("_from")))),
-    )
-    critical = distinct_readings(readings).where(_is_critical()).select(
-        F.col("vehiculo").alias("_v"), F.col("timestamp").alias("_ts"),
-        F.col("temperatura").alias("_temp"), F.to_date("timestamp").alias("_rday"),
-    )
-    hits = days.join(
-        critical,
-        (F.col("vehiculo") == F.col("_v")) & (F.col("_day") == F.col("_rday"))
-        & (F.col("_ts") >= F.col("_from")) & (F.col("_ts") <= F.col("hora_real")),
-    )
-    keys = ["id_pedido", "hora_programada", "hora_real", "vehiculo", "_copies"]
-    per_delivery = hits.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("critical_readings"),
-        F.max("_temp").alias("max_temperature"),
-    )
-    out = per_delivery.where(F.col("critical_readings") > 0).select(
-        "id_pedido", "hora_programada", "vehiculo", "critical_readings", "max_temperature", "_copies"
-    )
-    return _expand_copies(out)
+    def last_if_null(name: str) -> F.Column:
+        return F.struct(F.col(name).isNull().alias("missing"), F.col(name).alias("value"))
+
+    latest = F.struct((-F.unix_micros(F.col("registrado").cast("timestamp"))).alias("age"),
+                      last_if_null("tolerancia_min").alias("limit"), last_if_null("tipo_entrega").alias("service"))
+    agreed = agreements.groupBy(F.col("id_pedido").alias("_order")).agg(F.min(latest).alias("_a")).select(
+        "_order", F.col("_a.limit.value").alias("_limit"), F.col("_a.service.value").alias("tipo_entrega"))
+    done = deliveries.where(F.col("hora_real").isNotNull()).join(agreed, F.col("id_pedido") == F.col("_order"), "left")
+    late = _minutes("hora_programada", "hora_real") > F.col("_limit")
+    return done.groupBy("zona", F.date_trunc("week", "hora_programada").cast("date").alias("week_start"), "tipo_entrega").agg(
+        F.count(F.lit(1)).alias("completed"), F.count("_limit").alias("judged"), F.count_if(late).alias("breaches"))
 
 
 # ---------------------------------------------------------------- crews
 
 
-def fleet_crew_components(deliveries: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected components of the driver-truck graph, by min-label propagation.
+def fleet_crew_components(deliveries: DataFrame) -> DataFrame:
+    """Crews: connected components of the graph that links each driver to each truck they drove.
 
-    Every node starts with its own code as label; each round a node takes the
-    smallest label among itself and its neighbours, on both sides of the
-    bipartite graph.  Rounds repeat until no label changes (the number of
-    rounds follows the graph's diameter), and every round's labels are
-    checkpointed so lineage stays short.  With ``max_rounds`` set, a graph
-    that has not settled by then raises instead of returning partial crews.
+    A node is a code with its kind, so a driver and a truck may share a code.
     """
-    from rutalake.session import cut_lineage
-
-    edges = deliveries.where(F.col("conductor").isNotNull() & F.col("vehiculo").isNotNull()).select(
-        F.col("conductor").alias("d"), F.col("vehiculo").alias("t")
-    ).distinct()
-    edges = cut_lineage(edges)
-    drivers = deliveries.where(F.col("conductor").isNotNull()).select(F.col("conductor").alias("d")).distinct()
-    trucks = deliveries.where(F.col("vehiculo").isNotNull()).select(F.col("vehiculo").alias("t")).distinct()
-    dl = cut_lineage(drivers.select("d", F.col("d").alias("label")))
-    tl = cut_lineage(trucks.select("t", F.col("t").alias("label")))
-    rounds = 0
-    while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"crew labels still changing after {max_rounds} rounds")
-        t_new = (
-            edges.join(dl, "d").groupBy("t").agg(F.min("label").alias("_m"))
-            .join(tl, "t", "right")
-            .select("t", F.least(F.col("label"), F.col("_m")).alias("label"))
-        )
-        t_new = cut_lineage(t_new)
-        d_new = (
-            edges.join(t_new, "t").groupBy("d").agg(F.min("label").alias("_m"))
-            .join(dl, "d", "right")
-            .select("d", F.least(F.col("label"), F.col("_m")).alias("label"))
-        )
-        d_new = cut_lineage(d_new)
-        changed = (
-            d_new.join(dl.withColumnRenamed("label", "_old"), "d")
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-            + t_new.join(tl.withColumnRenamed("label", "_old"), "t")
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        )
-        dl, tl = d_new, t_new
-        if changed == 0:
-            break
-    nodes = dl.select(F.col("d").alias("node"), F.lit("driver").alias("kind"), F.col("label").alias("component")).unionByName(
-        tl.select(F.col("t").alias("node"), F.lit("truck").alias("kind"), F.col("label").alias("component"))
-    )
-    sizes = nodes.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
-    return nodes.join(sizes, F.col("component") == F.col("_c")).select("node", "kind", "component", "component_size")
-
+    def node(column: str, kind: str) -> F.Column:
+        return F.when(F.col(column).isNotNull(), F.struct(F.col(column).alias("code"), F.lit(kind).alias("kind")))
+
+    ends = deliveries.select(node("conductor", "driver").alias("driver"), node("vehiculo", "truck").alias("truck"))
+    components = connected_components(ends)
+    nodes = ends.select(F.explode(F.array("driver", "truck")).alias("own")).where("own is not null").distinct()
+    placed = stage(nodes.join(components, F.col("own") == F.col("node"), "left").select(
+        "own", F.coalesce("component", "own").alias("component")), "crews")
+    sizes = placed.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
+    return placed.join(sizes, F.col("component") == F.col("_c")).select(
+        F.col("own.code").alias("node"), F.col("own.kind").alias("kind"), F.col("component.code").alias("component"), "component_size")

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rutalake.session import stage
 
 
 def _renamed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
@@ -148,6 +149,8 @@ def ordered_prefix(
     keyed = sorted_df.withColumn("_pid", F.spark_partition_id())
     for name, c in sums.items():
         keyed = keyed.withColumn(f"_v_{name}", c)
+    # Written once: a second sort for the totals could draw other range borders.
+    keyed = stage(keyed, "sorted")
     w_local = Window.partitionBy("_pid", *partition_by).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -21,8 +21,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def epoch_seconds_to_ntz(c: str) -> F.Column:
-    """Seconds since 1970-01-01 00:00 UTC (double) as a zone-less timestamp, to the microsecond."""
-    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, CAST({c} AS DECIMAL(18, 6)))")
+    """Seconds since 1970-01-01 00:00 UTC (double) as a zone-less timestamp; NULL if out of range."""
+    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, TRY_CAST({c} AS DECIMAL(18, 6)))")
 
 
 def flatten_batches(batches: DataFrame) -> DataFrame:
@@ -39,6 +39,20 @@ def flatten_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def message_records(messages: DataFrame) -> DataFrame:
+    """Records from messages that arrive one per row: (key, value, id, arrival), as a broker delivers them.
+
+    ``value`` holds the message's bytes.  The records have the columns of
+    :func:`flatten_batches`, without batch, place and receipt, so both ways in
+    give the same alerts and dead letters.
+    """
+    return messages.select(
+        F.lit(None).cast("long").alias("lote_id"), F.lit(None).cast("int").alias("posicion"),
+        F.lit(None).cast("timestamp_ntz").alias("recibido"), F.col("id").alias("sequence_number"),
+        F.col("key").alias("partition_key"), "arrival", F.translate(F.base64("value"), "\r\n", "").alias("data"),
+    )
+
+
 def _materialise(df: DataFrame, **columns: F.Column) -> DataFrame:
     """Add ``columns`` computed exactly once per row.
 
@@ -88,13 +102,6 @@ def alert_id(sequence_number: F.Column) -> F.Column:
     return F.sha2(sequence_number, 256)
 
 
-def filter_critical(decoded: DataFrame) -> DataFrame:
-    """Decoded records whose label is exactly the critical label (case and spaces matter)."""
-    from rutalake.contracts import CRITICAL_LABEL
-
-    return decoded.where(F.col("evento") == F.lit(CRITICAL_LABEL))
-
-
 def alerts_from(classified: DataFrame) -> DataFrame:
     """One alert per distinct critical message (redeliveries collapse).
 

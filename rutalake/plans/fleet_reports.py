@@ -106,3 +106,11 @@ def reading_gaps_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_route_density(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.delivery_route_density(_deliveries(spark, folder))
+
+
+def driver_vehicle_temperature_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.driver_vehicle_temperature_exposure(_deliveries(spark, folder), _readings(spark, folder))
+
+
+def zone_delivery_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.zone_delivery_sla_breaches(_deliveries(spark, folder), spark.read.parquet(f"{folder}/compromisos.parquet"))

@@ -11,10 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rutalake.session import run_folder
+from rutalake.session import file_system, run_folder
 from rutalake.streaming import jobs as S
 
-_BATCH_FILES = "lotes_iot.parquet"
+_TABLE = "lotes_iot.parquet"
+
+
+def _batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream of the batch table, stored as one file or as a folder of part files."""
+    files, path = file_system(spark, f"{folder}/{_TABLE}")
+    if files.getFileStatus(path).isDirectory():
+        return S.batch_stream(spark, f"{folder}/{_TABLE}")
+    return S.batch_stream(spark, folder, _TABLE)
 
 
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -24,19 +32,19 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "alert-stream")
-    S.run_alert_stream(S.batch_stream(spark, folder, _BATCH_FILES), out, cp)
+    S.run_alert_stream(_batches(spark, folder), out, cp)
     return S.read_alerts(spark, out)
 
 
 def stream_alert_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "alert-windows")
-    S.run_changelog(S.alert_counts_by_window(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    S.run_changelog(S.alert_counts_by_window(_batches(spark, folder)), out, cp)
     return S.latest_state(spark, out, ["vehiculo", "window_start"], ["window_end", "alerts"])
 
 
 def stream_latest_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "vehicle-state")
-    S.run_changelog(S.latest_vehicle_state(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    S.run_changelog(S.latest_vehicle_state(_batches(spark, folder)), out, cp)
     return S.latest_state(
         spark, out, ["vehiculo"],
         ["reading_time", "sequence_number", "temperatura", "latitud", "longitud", "evento"],
@@ -45,24 +53,24 @@ def stream_latest_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "message-dedup")
-    S.run_changelog(S.message_deliveries(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    S.run_changelog(S.message_deliveries(_batches(spark, folder)), out, cp)
     return S.latest_state(spark, out, ["sequence_number"], ["first_lote_id", "first_received", "deliveries"])
 
 
 def stream_processed_totals(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "processed-totals")
-    S.run_changelog(S.processed_totals(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    S.run_changelog(S.processed_totals(_batches(spark, folder)), out, cp)
     return S.latest_state(spark, out, ["_all"], ["batches", "records", "processed", "alerts", "failed"]).drop("_all")
 
 
 def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "vehicle-sessions")
-    S.run_append(S.session_messages(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    S.run_append(S.session_messages(_batches(spark, folder)), out, cp)
     messages = spark.read.parquet(out).select("sequence_number", "vehiculo", "reading_time", "is_alert")
     return S.vehicle_sessions(messages)
 
 
 def stream_dead_letter_rate(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "dead-letter-rate")
-    S.run_changelog(S.dead_letter_rate(S.batch_stream(spark, folder, _BATCH_FILES)), out, cp)
+    S.run_changelog(S.dead_letter_rate(_batches(spark, folder)), out, cp)
     return S.latest_state(spark, out, ["window_start", "reason"], ["window_end", "dead_letters"])

@@ -8,6 +8,7 @@ again.
 
 from __future__ import annotations
 
+import csv
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ READ_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "\u0000",
+    "multiLine": "true",
 }
 
 SALES_TABLE_NAMES = ("clientes", "catalogo", "pedidos")
@@ -90,6 +92,16 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def _headers(spark: SparkSession, files: list[str]) -> list[tuple[str, str]]:
+    """Each file with its first line, read in one job; files without any line are left out."""
+    if not files:
+        return []
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(files).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return sorted((row.file, row.header) for row in first.collect())
+
+
 def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Read every CSV file of ``folder`` as text, mapping columns by header name.
 
@@ -97,11 +109,9 @@ def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     with its own column order.  Extra columns are dropped and a column absent
     from a file's header is NULL.
     """
-    files = _data_files(spark, folder)
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        header = tuple(spark.read.options(**READ_OPTIONS).csv(f).columns)
-        groups.setdefault(header, []).append(f)
+    for file, header in _headers(spark, _data_files(spark, folder)):
+        groups.setdefault(tuple(next(csv.reader([header]))), []).append(file)
     parts = []
     for header, group in groups.items():
         schema = StructType([StructField(h, StringType()) for h in header])
@@ -151,7 +161,7 @@ def _type_name(dt) -> str:
     simple = dt.simpleString()
     if simple.startswith("decimal"):
         return "double"
-    if simple.startswith("timestamp"):
+    if simple.startswith(("timestamp", "date")):
         return "timestamp"
     return "string"
 

@@ -9,7 +9,6 @@ write needs a rerun of the job.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,10 +25,9 @@ def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Str
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    try:
-        return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
+    if not any(not status.getPath().getName().startswith(("_", ".")) for status in fs.listStatus(hpath)):
         return None
+    return spark.read.format(fmt).load(path).schema
 
 
 def merged_batch(batch: DataFrame, old: StructType | None) -> DataFrame:

@@ -15,7 +15,8 @@ store grows with the number of distinct messages (use the RocksDB state
 store provider).  A source that redelivers only within a known horizon (its
 retention period) can pass ``redelivery_horizon``: duplicates are then
 recognised within that time of the batch's receipt, and state older than the
-horizon is released.  Reading times play no part in it, so late readings
+horizon is released.  A batch that itself arrives later than the horizon is
+dropped with its alerts, so the horizon must exceed any delay of delivery.  Reading times play no part in it, so late readings
 still count.
 """
 
@@ -81,11 +82,13 @@ def _run(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str
     ).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
+    query, reports, ended = writer.start(), {}, False
+    while not ended:  # a query remembers its last reports only
+        ended = query.awaitTermination(1)
+        reports.update({report["batchId"]: report for report in query.recentProgress})
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    return list(query.recentProgress)
+    return [reports[batch_id] for batch_id in sorted(reports)]
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -232,11 +235,13 @@ def vehicle_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     Late messages take their place by reading time, because sessions are cut
     from all messages received so far.
     """
-    runs = gap_runs(messages, ["vehiculo"], "reading_time", gap, out="session_start")
+    instants = messages.groupBy("vehiculo", "reading_time").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("is_alert").alias("alerts"))
+    runs = gap_runs(instants, ["vehiculo"], "reading_time", gap, out="session_start")
     return runs.groupBy("vehiculo", "session_start").agg(
         F.max("reading_time").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("is_alert").alias("alerts"),
+        F.sum("messages").alias("messages"),
+        F.sum("alerts").alias("alerts"),
     )
 
 

@@ -1,57 +1,100 @@
-"""End-to-end scenarios: landing odd one-row exports, filtering alerts, encoding a reading."""
+"""Scenarios across modules: landing awkward text, broken messages, shared codes and busy seconds."""
 
 from __future__ import annotations
 
-import base64
-import datetime
-import json
-import os
+import datetime as dt
 
-from rutalake.contracts import LOTES_IOT, SENSORES
-from rutalake.operators import telemetry as T
+import pytest
+from pyspark.sql import functions as F
+
+from rutalake.contracts import SENSORES
+from rutalake.functions.messages import object_keys
+from rutalake.operators import fleet, telemetry
+from rutalake.operators.components import connected_components
+from rutalake.operators.sequences import ordered_prefix
+from rutalake.plans import stream_reports, telemetry_reports
 from rutalake.sources import bronze
+from rutalake.sources.raw import read_raw
+
+
+def test_line_breaks_survive_landing(spark, scratch):
+    rows = [("two\nlines", 'say "hi", then go'), ("dos\r\nlíneas", None), ("", " padded ")]
+    bronze.land_raw({"notes": spark.createDataFrame(rows, "body string, remark string")}, scratch)
+    back = bronze.read_by_header(spark, bronze.table_folder(scratch, "notes"), ["remark", "body", "absent"])
+    assert {tuple(r) for r in back.collect()} == {(remark, body, None) for body, remark in rows}
+
+
+def test_bare_dates_are_timestamps(spark, scratch):
+    bronze.land_raw({"holidays": spark.createDataFrame([("2025-12-24", "7"), ("2026-01-06", "8")], "day string, n string")}, scratch)
+    found = {r["column_name"]: r["data_type"] for r in bronze.discover_schema(spark, scratch, ["holidays"]).collect()}
+    assert found == {"day": "timestamp", "n": "int"}
+
+
+@pytest.mark.parametrize(("text", "keys"), [
+    ('{"a":{"b":[1]},"c":null}', ["a", "c"]), ("{}", []), ('{"k":"' + "x" * 200_000 + '"}', ["k"]),
+    ("{'a':1}", None), ('{"a":1}{"b":2}', None), ('{"a":1},{"b":2}', None), ('{"a":1} }', None), ('{"a":"\n"}', None), ("[1]", None),
+])
+def test_only_one_whole_object_counts(spark, text, keys):
+    assert spark.createDataFrame([(text,)], "p string").select(object_keys(F.col("p"))).first()[0] == keys
+
+
+def test_messages_one_per_row_give_the_same_alerts(spark, sf001):
+    batches = read_raw(spark, sf001, "lotes_iot")
+    records = telemetry.flatten_batches(batches)
+    messages = records.select(F.col("partition_key").alias("key"), F.try_to_binary("data", F.lit("base64")).alias("value"),
+                              F.col("sequence_number").alias("id"), "arrival")
+    got = telemetry.alerts_from(telemetry.classify(telemetry.decode_records(telemetry.message_records(messages))))
+    expected = telemetry_reports.critical_alerts(spark, sf001)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf001, scratch):
+    read_raw(spark, sf001, "lotes_iot").repartition(3).write.parquet(f"{scratch}/lotes_iot.parquet")
+    got = stream_reports.alert_stream(spark, scratch)
+    expected = telemetry_reports.critical_alerts(spark, sf001)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
+def test_driver_and_truck_may_share_a_code(spark):
+    rows = [("X1", "T1"), ("D2", "X1"), ("D3", None)]
+    crews = fleet.fleet_crew_components(spark.createDataFrame(rows, "conductor string, vehiculo string")).collect()
+    assert {(r["node"], r["kind"], r["component_size"]) for r in crews} == {
+        ("X1", "driver", 2), ("T1", "truck", 2), ("D2", "driver", 2), ("X1", "truck", 2), ("D3", "driver", 1)}
+
+
+def test_long_chain_is_one_component(spark):
+    links = spark.range(1, 120).select((F.col("id") * 37 % 120).alias("a"), ((F.col("id") - 1) * 37 % 120).alias("b"))
+    found = connected_components(links)
+    assert found.count() == 120 and found.where("component <> 0").isEmpty()
+
+
+def test_prefix_sums_hold_when_sorts_draw_few_samples(spark):
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(key, "2")
+    try:
+        rows = spark.range(0, 20_000, 1, 7).select((F.col("id") * 7919 % 20_000).alias("n"), F.lit("unused").alias("note"))
+        summed = ordered_prefix(rows, [F.col("n").asc()], {"place": F.lit(1).cast("long")})
+        assert summed.where("place <> n + 1").isEmpty()
+    finally:
+        spark.conf.unset(key)
+
+
+def test_many_readings_in_one_second_make_one_trip(spark):
+    start = dt.datetime(2025, 3, 9, 23, 59, 30)
+    rows = [("V9", start, 1.0, 2.0, float(i), "TEMP_CRITICA" if i % 2 else "OK") for i in range(50)]
+    rows += [("V9", start + dt.timedelta(minutes=30), 1.0, 2.0, 5.0, "OK"), ("V9", start + dt.timedelta(minutes=61), 1.0, 2.0, 5.0, None)]
+    trips = fleet.vehicle_trips(spark.createDataFrame(rows, SENSORES)).orderBy("trip_start").collect()
+    assert [(t["readings"], t["critical"]) for t in trips] == [(51, 25), (1, 0)]
 
 
-def test_landing_accepts_any_columns(spark, scratch):
-    # Made-up one-row exports whose columns differ from the table contracts:
-    # landing copies them as they are and does not validate.
-    tables = {
-        "clientes": spark.createDataFrame([("1", "Ana")], "id string, nombre string"),
-        "catalogo": spark.createDataFrame([("1", "Caja")], "id string, producto string"),
-        "pedidos": spark.createDataFrame([("1", "100")], "id string, monto string"),
-    }
-    manifest = bronze.land_raw(tables, scratch)
-    assert [(m.table_name, m.rows, m.columns) for m in manifest] == [
-        ("clientes", 1, 2), ("catalogo", 1, 2), ("pedidos", 1, 2)]
-    for name in tables:
-        folder = bronze.table_folder(scratch, name)
-        assert any(f.endswith(".csv") for f in os.listdir(folder))
-
-
-def test_alert_filter_two_readings(spark):
-    # Made-up readings: one normal and one critical, numbers sent as JSON numbers.
-    readings = [
-        {"vehiculo": "V1", "timestamp": "2026-01-01", "latitud": 0, "longitud": 0, "temperatura": 10, "evento": "OK"},
-        {"vehiculo": "V2", "timestamp": "2026-01-01", "latitud": 0, "longitud": 0, "temperatura": 25,
-         "evento": "TEMP_CRITICA"},
-    ]
-    records = [{"eventID": str(i), "kinesis": {"partitionKey": r["vehiculo"], "sequenceNumber": str(i),
-                                              "approximateArrivalTimestamp": 0.0,
-                                              "data": base64.b64encode(json.dumps(r).encode()).decode()}}
-               for i, r in enumerate(readings)]
-    batch = spark.createDataFrame([{"lote_id": 1, "recibido": None, "Records": records}], LOTES_IOT)
-    counts = T.processed_per_batch(batch).first()
-    assert (counts["processed"], counts["alerts"]) == (2, 1)
-    alerts = T.alerts_from(T.classified_records(batch)).collect()
-    assert [a["vehiculo"] for a in alerts] == ["V2"]
-    assert alerts[0]["temperatura"] == "25"
-
-
-def test_encoding_one_reading(spark):
-    row = ("V1", datetime.datetime(2026, 1, 1), 0.0, 0.0, 25.0, "TEMP_CRITICA")
-    messages = T.encode_readings(spark.createDataFrame([row], SENSORES)).collect()
-    assert len(messages) == 1
-    payload = json.loads(base64.b64decode(messages[0]["data"]).decode("utf-8"))
-    assert messages[0]["partition_key"] == "V1"
-    assert payload["vehiculo"] == "V1" and payload["evento"] == "TEMP_CRITICA"
-    assert payload["timestamp"] == "2026-01-01 00:00:00" and float(payload["temperatura"]) == 25.0
+def test_exposure_counts_whole_and_edge_hours(spark):
+    planned, done = dt.datetime(2025, 5, 2, 10), dt.datetime(2025, 5, 2, 11, 20)
+    inside = [dt.datetime(2025, 5, 1, 10), dt.datetime(2025, 5, 1, 18, 5), done]
+    outside = [dt.datetime(2025, 5, 1, 9, 59, 59), dt.datetime(2025, 5, 2, 11, 20, 1)]
+    readings = spark.createDataFrame([("V1", t, 0.0, 0.0, 9.0, "TEMP_CRITICA") for t in inside + outside], SENSORES)
+    deliveries = spark.createDataFrame(
+        [("O1", planned, done, "Norte", "D1", "V1"), ("O2", planned, None, "Norte", "D1", "V1"), ("O3", planned, done, "Norte", "D1", "V2")],
+        "id_pedido string, hora_programada timestamp_ntz, hora_real timestamp_ntz, zona string, conductor string, vehiculo string")
+    assert [(r["id_pedido"], r["critical_readings"]) for r in fleet.orders_exposed_to_alerts(deliveries, readings).collect()] == [("O1", 3)]
+    assert [tuple(r) for r in fleet.driver_vehicle_temperature_exposure(deliveries, readings).collect()] == [("D1", 2, 1, 0.5)]
