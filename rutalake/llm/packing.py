@@ -9,6 +9,7 @@ length fill one sequence) that need the fewest sequences.
 from __future__ import annotations
 
 import os
+import string
 from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,8 @@ GAP = 0.005
 _MEMORY = 300_000
 
 
+#: Marks after a word that are tokenized apart from it; an apostrophe can join letters.
+_MARKS = string.punctuation.replace("'", "")
 #: Bytes of text that are tokenized together, unless a single text is longer.
 _BLOCK = 1 << 20
 
@@ -48,7 +51,7 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known = {mark: self._slow([mark])[0] for mark in (b".", b",")}
+        self._known: dict[bytes, bytes] = {}
 
     def _slow(self, words: list[bytes]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
@@ -67,15 +70,16 @@ class WordTokenizer:
         plain, other, found = {}, [], {}
         for word in words:
             text = word.decode()
-            stem = text[:-1] if text[-1] in ".," else text
+            stem = text.rstrip(_MARKS)
             if stem.isalpha() and stem.lower().isalpha():
-                plain[word] = stem
+                plain[word] = stem, text[len(stem):]
             else:
                 other.append(word)
         if plain:
-            stems = list(dict.fromkeys(plain.values()))
+            stems, marks = (list(dict.fromkeys(part)) for part in zip(*plain.values(), strict=True))
             ids = dict(zip(stems, self._letters(stems), strict=True))
-            found = {w: ids[stem] + (self._known[w[-1:]] if w[-1:] in b".," else b"") for w, stem in plain.items()}
+            after = dict(zip(marks, self._slow([m.encode() for m in marks]), strict=True))
+            found = {word: ids[stem] + after[mark] for word, (stem, mark) in plain.items()}
         if other:
             found.update(zip(other, self._slow(other), strict=True))
         if len(self._known) < _MEMORY:
