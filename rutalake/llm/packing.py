@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import string
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -82,20 +81,21 @@ class WordTokenizer:
             found = {word: ids[stem] + after[mark] for word, (stem, mark) in plain.items()}
         if other:
             found.update(zip(other, self._slow(other), strict=True))
-        if len(self._known) < _MEMORY:
-            self._known.update(found)
         return found
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [text.lower().split() for text in texts]
-        new = set().union(*split).difference(self._known)
-        known = self._known
+        known, learned = self._known, {}
+        new = set().union(*split).difference(known)
         if new:
             learned = self._learn(new)
-            known = ChainMap(learned, known) if len(known) >= _MEMORY else known
-        for words in split:
-            yield b"".join([known[w] for w in words])
+            known.update(learned)
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(known) > _MEMORY:
+            for word in learned:
+                del known[word]
+        return found
 
 
 @lru_cache(maxsize=1)
