@@ -144,3 +144,9 @@ CRITICAL_LABEL = "TEMP_CRITICA"
 MESSAGE_KEYS = ("vehiculo", "timestamp", "latitud", "longitud", "temperatura", "evento")
 # Keys a critical message must carry to become an alert.
 ALERT_KEYS = ("vehiculo", "timestamp", "temperatura", "latitud", "longitud")
+
+# Messages as a broker delivers them, one per row, and readings as the archive keeps them.
+BROKER_MESSAGES = "key string, value binary, id string, arrival timestamp_ntz"
+READING_ARCHIVE = (
+    "sequence_number string, vehiculo string, reading_time timestamp_ntz, latitud double, longitud double, "
+    "temperatura double, evento string, day date")

@@ -174,9 +174,8 @@ def alert_positions(alerts: DataFrame) -> DataFrame:
 
 
 def lookup_alerts(alerts: DataFrame, ids: DataFrame, column: str = "sequence_number") -> DataFrame:
-    """Stored alerts whose id is requested, each once; a semi join needs no dedup of requests."""
-    wanted = ids.select(F.col(column).alias("sequence_number"))
-    return alerts.join(wanted, "sequence_number", "left_semi").select(*ALERT_COLUMNS)
+    """Stored alerts whose ``column`` is requested, each once; a semi join needs no dedup of requests."""
+    return alerts.join(ids.select(column), column, "left_semi").select(*ALERT_COLUMNS)
 
 
 def alerts_per_vehicle_day(positions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rutalake.operators import fleet
+from rutalake.operators import fleet, forecast
 from rutalake.plans.sales_reports import fact
 from rutalake.sources.raw import read_raw
 
@@ -114,3 +114,7 @@ def driver_vehicle_temperature_exposure(spark: SparkSession, folder: str) -> Dat
 
 def zone_delivery_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.zone_delivery_sla_breaches(_deliveries(spark, folder), spark.read.parquet(f"{folder}/compromisos.parquet"))
+
+
+def weekly_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.weekly_delivery_forecast(_deliveries(spark, folder))

@@ -235,6 +235,17 @@ def load_warehouse_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint")
 
 
+def warehouse_load_with_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table and outcome of a warehouse load that sets aside the rows breaking a length, key or reference."""
+    root = run_folder(spark, "warehouse")
+    silver_root, gold_root = os.path.join(root, "silver"), os.path.join(root, "gold")
+    write_valid_silver(quality.typed_sales(read_sales(spark, folder)), silver_root)
+    silver_to_gold(spark, silver_root, gold_root)
+    database = "dw_" + os.path.basename(root).replace("-", "_")
+    report = warehouse.load_with_keys(spark, read_gold(spark, gold_root), database, os.path.join(root, "dw"), os.path.join(root, "audit"))
+    return spark.createDataFrame(report, "table_name string, outcome string, rows bigint")
+
+
 def warehouse_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_sales(spark, folder)
     gold = {

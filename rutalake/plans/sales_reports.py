@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rutalake.operators import quality, sales, star
+from rutalake.operators import customers, quality, sales, star
 from rutalake.sources.raw import read_raw, read_sales
 
 
@@ -170,3 +170,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataF
 
 def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_amount_quantiles_by_category(star_rows(spark, folder))
+
+
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_master(read_raw(spark, folder, "clientes"), fact(spark, folder))

@@ -70,6 +70,20 @@ def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return S.vehicle_sessions(messages)
 
 
+def broker_message_alerts(spark: SparkSession, messages_folder: str) -> DataFrame:
+    """Alerts, with their earliest arrival, from a folder of messages that arrived one per row."""
+    out, cp = _paths(spark, "message-alerts")
+    S.run_message_alerts(S.message_stream(spark, messages_folder), out, cp)
+    return S.read_message_alerts(spark, out)
+
+
+def stream_telemetry_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every readable message as a typed reading, from the archive split by day."""
+    out, cp = _paths(spark, "archive")
+    S.run_archive(_batches(spark, folder), out, cp)
+    return S.read_archive(spark, out)
+
+
 def stream_dead_letter_rate(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "dead-letter-rate")
     S.run_changelog(S.dead_letter_rate(_batches(spark, folder)), out, cp)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from rutalake.session import file_system
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -72,6 +74,32 @@ def land_raw(tables: Mapping[str, DataFrame | None], root: str | None) -> list[L
     return manifest
 
 
+def land_files(spark: SparkSession, exports: str, root: str | None,
+               tables: Sequence[str] = SALES_TABLE_NAMES) -> list[tuple[str, bool, int]]:
+    """Land the daily files ``<exports>/<table>.csv``; returns (table, found, rows in bronze afterwards).
+
+    A file found replaces the table's earlier landing, with its own header
+    and every value as text.  A missing file leaves the earlier landing as it
+    was.  Columns are not checked against any contract.
+    """
+    if not root:
+        raise LandingError("a bronze root folder is required")
+
+    def exists(path: str) -> bool:
+        files, hadoop_path = file_system(spark, path)
+        return files.exists(hadoop_path)
+
+    report = []
+    for name in tables:
+        export, landed = os.path.join(exports, f"{name}.csv"), table_folder(root, name)
+        found = exists(export)
+        if found:
+            spark.read.options(**READ_OPTIONS).csv(export).write.mode("overwrite").options(**WRITE_OPTIONS).csv(landed)
+        rows = spark.read.options(**READ_OPTIONS).csv(landed).count() if exists(landed) else 0
+        report.append((name, found, rows))
+    return report
+
+
 def manifest_frame(spark: SparkSession, manifest: Sequence[Landed]) -> DataFrame:
     return spark.createDataFrame(
         [(m.table_name, m.rows, m.columns) for m in manifest],

@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rutalake.session import stage
+
 
 class SchemaChangeError(RuntimeError):
     """A batch changes the type of an existing column."""
 
 
+class MergeError(RuntimeError):
+    """A batch does not say clearly which row a key should get."""
+
+
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table at ``path``, or None when there is none (reads metadata only)."""
     jvm = spark.sparkContext._jvm
@@ -60,6 +66,24 @@ def write_evolving(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
     out.write.format(fmt).mode("overwrite").save(path)
 
 
+def merge_rows(batch: DataFrame, path: str, key: str) -> None:
+    """Merge new and changed rows into the Parquet table at ``path`` by ``key``.
+
+    A batch row replaces the table's row with its key whole, or is added.
+    Equal batch rows count once, so merging a batch again changes nothing.  A
+    batch with a NULL key, or with different rows for one key, raises
+    :class:`MergeError` and leaves the table as it was.  The merged rows are
+    complete on shared storage before the table is overwritten.
+    """
+    table = batch.sparkSession.read.parquet(path)
+    new = stage(batch.select(*table.columns).distinct(), "batch")
+    unclear = new.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    if not unclear.isEmpty():
+        raise MergeError(f"{unclear.count()} values of {key} are NULL or have different rows in the batch")
+    merged = stage(table.join(new.select(key), key, "left_anti").select(*table.columns).unionByName(new), "merged")
+    write_parquet(merged, path)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 

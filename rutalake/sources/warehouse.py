@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rutalake import contracts as C
+from rutalake.session import run_folder, stage
 
 # Declared column types of the warehouse tables.
 WAREHOUSE_DDL = {
@@ -40,6 +43,11 @@ DROP_ORDER = ("fact_pedidos", "dim_cliente", "dim_producto", "dim_tiempo")
 LOAD_ORDER = ("dim_cliente", "dim_producto", "dim_tiempo", "fact_pedidos")
 
 
+# Primary keys, and the dimension that each key column of the fact refers to.
+PRIMARY_KEYS = {"dim_cliente": "id_cliente", "dim_producto": "id_producto", "dim_tiempo": "fecha", "fact_pedidos": "id_pedido"}
+REFERENCES = {"id_cliente": "dim_cliente", "id_producto": "dim_producto", "fecha": "dim_tiempo"}
+
+
 class WarehouseLoadError(RuntimeError):
     """A gold value does not fit its warehouse column; nothing was loaded."""
 
@@ -75,6 +83,18 @@ def length_violations(tables: Mapping[str, DataFrame],
     return out
 
 
+def _recreate_tables(spark: SparkSession, database: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for table in DROP_ORDER:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+    for table in LOAD_ORDER:
+        cols = ", ".join(f"{c} {t}" for c, t in WAREHOUSE_DDL[table])
+        spark.sql(
+            f"CREATE TABLE {database}.{table} ({cols}) USING parquet "
+            f"LOCATION '{os.path.join(location, table)}'"
+        )
+
+
 def load_warehouse(spark: SparkSession, gold: Mapping[str, DataFrame], database: str, location: str) -> list[tuple[str, int]]:
     """Recreate and load the four warehouse tables; returns (table, rows loaded).
 
@@ -89,15 +109,7 @@ def load_warehouse(spark: SparkSession, gold: Mapping[str, DataFrame], database:
         names = ", ".join(f"{r['table_name']}.{r['column_name']} (up to {r['longest']} characters)" for r in offending)
         raise WarehouseLoadError(f"text longer than the warehouse allows in {names}; nothing was loaded")
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for table in DROP_ORDER:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-    for table in LOAD_ORDER:
-        cols = ", ".join(f"{c} {t}" for c, t in WAREHOUSE_DDL[table])
-        spark.sql(
-            f"CREATE TABLE {database}.{table} ({cols}) USING parquet "
-            f"LOCATION '{os.path.join(location, table)}'"
-        )
+    _recreate_tables(spark, database, location)
     loaded = []
     for table in LOAD_ORDER:
         df = gold[table]
@@ -105,3 +117,38 @@ def load_warehouse(spark: SparkSession, gold: Mapping[str, DataFrame], database:
         df.select(*names).write.insertInto(f"{database}.{table}")
         loaded.append((table, spark.table(f"{database}.{table}").count()))
     return loaded
+
+
+def load_with_keys(spark: SparkSession, gold: Mapping[str, DataFrame], database: str, location: str,
+                   audit_root: str) -> list[tuple[str, str, int]]:
+    """Load the four tables so that lengths, primary keys and references hold; returns (table, outcome, rows).
+
+    A row's outcome is the first that applies: ``too_long`` (a text over its
+    length), ``broken_reference`` (a fact key that its dimension did not
+    load), ``repeated_key`` (another row with its key is loaded) or
+    ``loaded``.  All others go to ``<audit_root>/<table>`` with their outcome.
+    Gold tables have no NULL primary keys; NULL references are allowed.
+    """
+    folder = run_folder(spark, "warehouse-keys")
+    _recreate_tables(spark, database, location)
+    report = []
+    for table in LOAD_ORDER:
+        names, key = [c for c, _ in WAREHOUSE_DDL[table]], PRIMARY_KEYS[table]
+        rows, broken = gold[table].select(*names), F.lit(False)
+        for column, dimension in REFERENCES.items() if table == "fact_pedidos" else ():
+            known = spark.table(f"{database}.{dimension}").select(F.col(column).alias(f"_{column}"))
+            rows = rows.join(known, F.col(column) == F.col(f"_{column}"), "left")
+            broken = broken | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
+        too_long = reduce(or_, (F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in C.WAREHOUSE_LIMITS.get(table, {}).items()), F.lit(False))
+        checked = stage(rows.select(
+            *names, F.when(too_long, "too_long").when(broken, "broken_reference").alias("outcome"),
+            F.monotonically_increasing_id().alias("_row")), f"{table}-checked", folder)
+        # Joined back by row, so that a key with very many rows is spread.
+        first = checked.where("outcome is null").groupBy(key).agg(F.min("_row").alias("_first")).select("_first")
+        unique = F.when(F.col("_first").isNotNull(), "loaded").otherwise("repeated_key")
+        judged = stage(checked.join(first, F.col("_row") == F.col("_first"), "left").select(
+            *names, F.coalesce("outcome", unique).alias("outcome")), table, folder)
+        judged.where("outcome = 'loaded'").select(*names).write.insertInto(f"{database}.{table}")
+        judged.where("outcome <> 'loaded'").write.mode("overwrite").parquet(os.path.join(audit_root, table))
+        report += [(table, r["outcome"], r["count"]) for r in judged.groupBy("outcome").count().collect()]
+    return report

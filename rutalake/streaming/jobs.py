@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 
 from rutalake import contracts as C
 from rutalake.functions import messages as M
-from rutalake.functions.parsing import parse_timestamp
+from rutalake.functions.parsing import parse_number, parse_timestamp
 from rutalake.operators import telemetry as T
 from rutalake.operators.sequences import gap_runs
+from rutalake.session import spread
 
 
 def batch_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -148,6 +149,75 @@ def read_dead_letters(spark: SparkSession, out_root: str) -> DataFrame:
     return read_batches(spark, os.path.join(out_root, "dead_letters"), T.DEAD_LETTER_COLUMNS)
 
 
+# ---------------------------------------------------------------- messages one per row
+
+
+def message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream messages (key, value, id, arrival) from the Parquet files that a broker export leaves in ``folder``."""
+    return spark.readStream.schema(C.BROKER_MESSAGES).parquet(folder)
+
+
+def run_message_alerts(messages: DataFrame, out_root: str, checkpoint: str) -> StreamRun:
+    """Store alerts and dead letters from messages that arrive one per row, each message once.
+
+    ``messages`` has the columns key, value, id and arrival.  Each
+    micro-batch writes the messages that are new or whose earliest arrival
+    has changed; :func:`read_message_alerts` returns the newest of these.
+    """
+    classified = T.classify(T.decode_records(spread(T.message_records(messages))))
+    content = F.min(F.struct("outcome", "partition_key", "data", *T.ALERT_FIELDS)).alias("_m")
+    distinct = classified.where(F.col("outcome") != M.IGNORED).groupBy("sequence_number").agg(
+        F.min("arrival").alias("arrival"), content).select("sequence_number", "arrival", "_m.*")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            batch.where(F.col("outcome") == M.ALERT).select(
+                T.alert_id(F.col("sequence_number")).alias("alert_id"), "sequence_number", *T.ALERT_FIELDS, "arrival", "_batch",
+            ).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_root, "alerts"), batch_id))
+            batch.where(F.col("outcome") != M.ALERT).select(
+                F.col("sequence_number").alias("id"), F.col("partition_key").alias("key"),
+                F.try_to_binary("data", F.lit("base64")).alias("value"), F.col("outcome").alias("reason"), "_batch",
+            ).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_root, "dead_letters"), batch_id))
+        finally:
+            batch.unpersist()
+
+    return StreamRun(out_root, _run(distinct, write, checkpoint, output_mode="update"))
+
+
+def read_message_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    return latest_state(spark, os.path.join(out_root, "alerts"), ["alert_id", "sequence_number"], [*T.ALERT_FIELDS, "arrival"])
+
+
+def read_message_dead_letters(spark: SparkSession, out_root: str) -> DataFrame:
+    return latest_state(spark, os.path.join(out_root, "dead_letters"), ["id"], ["key", "value", "reason"])
+
+
+# ---------------------------------------------------------------- archive of readings
+
+
+def run_archive(stream: DataFrame, out_root: str, checkpoint: str, redelivery_horizon: str | None = None) -> StreamRun:
+    """Append every readable message once as a typed reading, split by the day it was read.
+
+    A value that is absent or cannot be parsed is NULL and its row stays; a
+    reading without time goes to the NULL day.
+    """
+    read = unique_messages(T.classified_records(stream).where("processed"), redelivery_horizon)
+    typed = read.select(
+        "sequence_number", "vehiculo", parse_timestamp("timestamp", allow_z=True).alias("reading_time"),
+        *[parse_number(c).alias(c) for c in ("latitud", "longitud", "temperatura")], "evento",
+    ).withColumn("day", F.to_date("reading_time"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_dir(out_root, batch_id))
+
+    return StreamRun(out_root, _run(typed, write, checkpoint))
+
+
+def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.schema(C.READING_ARCHIVE).parquet(out_root).drop("batch_id")
+
+
 # ---------------------------------------------------------------- stateful reports
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from rutalake.operators.forecast import weekly_delivery_forecast
 from rutalake.plans import fleet_reports, sales_reports, sales_jobs
 
 
@@ -128,3 +132,44 @@ def test_approx_amount_quantiles_within_rank_tolerance(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             slack = 0 if n < 100 else 0.01 * n
             assert any(abs(rank - target) <= slack for rank in ranks)
+
+
+def test_customer_master_counts_spellings_once(spark, data_dir):
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+
+        def clean(text):
+            return (text or "").strip(" ").upper() or None
+
+        groups = {}
+        for row in {tuple(r.values()) for r in table(folder, "clientes")}:
+            if clean(row[0]):
+                groups.setdefault(clean(row[0]), []).append(row)
+        orders = Counter(clean(r["id_cliente"]) for r in sales_reports.fact(spark, folder).select("id_cliente").collect())
+        expected = {}
+        for code, rows in groups.items():
+            counts = [Counter(clean(r[i]) for r in rows if clean(r[i])) for i in (2, 3)]
+            best = [min(c, key=lambda v, c=c: (-c[v], v)) if c else None for c in counts]
+            expected[code] = (*best, len(rows), any(len(c) > 1 for c in counts), orders[code])
+        got = sales_reports.customer_master(spark, folder).collect()
+        assert {r["id_cliente"]: tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+        assert all(r["nombre"] in {row[1] for row in groups[r["id_cliente"]]} for r in got)
+
+
+def test_forecast_beats_last_week_and_uses_earlier_weeks_only(spark, sf001):
+    deliveries = spark.read.parquet(os.path.join(sf001, "entregas.parquet"))
+    week = dt.timedelta(weeks=1)
+    demand = Counter((r["zona"], r["hora_programada"].date() - dt.timedelta(days=r["hora_programada"].weekday())) for r in deliveries.collect())
+    rows = weekly_delivery_forecast(deliveries).collect()
+    last = max(start for _, start in demand)
+    zones = {zone for zone, _ in demand if zone is not None}
+    assert sorted((r["zona"], r["week_start"]) for r in rows) == sorted((z, last + i * week) for z in zones for i in range(-8, 4))
+    known = [r for r in rows if r["week_start"] < last]
+    assert all(r["actual"] == demand[r["zona"], r["week_start"]] for r in known)
+    assert all(r["actual"] is None for r in rows if r["week_start"] >= last) and all(r["forecast"] >= 0 for r in rows)
+    assert sum(abs(r["forecast"] - r["actual"]) for r in known) <= sum(abs(demand[r["zona"], r["week_start"] - week] - r["actual"]) for r in known)
+    border = last - 4 * week
+    earlier = weekly_delivery_forecast(deliveries.where(F.col("hora_programada") < F.lit(border + week))).collect()
+    past = {(r["zona"], r["week_start"]): r["forecast"] for r in earlier}
+    assert all(past.get((r["zona"], r["week_start"]), r["forecast"]) == r["forecast"] for r in rows if r["week_start"] <= border)
+    assert weekly_delivery_forecast(deliveries.limit(0)).count() == 0

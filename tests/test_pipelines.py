@@ -199,3 +199,52 @@ def test_split_valid_law(spark):
     assert valid.count() + rejected.count() == df.count()
     reasons = sorted(tuple(r["reasons"]) for r in rejected.collect())
     assert reasons == [("non_positive",), ("null_key",), ("null_key", "non_positive")]
+
+
+def test_merge_replaces_adds_and_refuses_unclear_batches(spark, scratch):
+    columns, path = "code string, state string, amount double", os.path.join(scratch, "orders")
+    lake.write_parquet(spark.createDataFrame([("A", "open", 1.0), ("B", "open", 2.0), (None, "open", 3.0)], columns), path)
+    batch = spark.createDataFrame([("B", "closed", None), ("C", "closed", 4.0), ("B", "closed", None)], columns)
+    expected = {("A", "open", 1.0), ("B", "closed", None), ("C", "closed", 4.0), (None, "open", 3.0)}
+    for _ in range(2):
+        lake.merge_rows(batch, path, "code")
+        rows = [tuple(r) for r in spark.read.parquet(path).collect()]
+        assert len(rows) == 4 and set(rows) == expected
+    for unclear in ([("A", "closed", 1.0), ("A", "open", 1.0)], [(None, "closed", 1.0)]):
+        with pytest.raises(lake.MergeError):
+            lake.merge_rows(spark.createDataFrame(unclear, columns), path, "code")
+        assert {tuple(r) for r in spark.read.parquet(path).collect()} == expected
+
+
+def test_missing_export_keeps_the_earlier_landing(spark, scratch):
+    exports, root = os.path.join(scratch, "exports"), os.path.join(scratch, "bronze")
+    os.makedirs(exports)
+    with open(os.path.join(exports, "stores.csv"), "w", newline="", encoding="utf-8") as file:
+        file.write('store,remark\n7,"one, ""two""\nthree"\n7,"one, ""two""\nthree"\n,""\n')
+    bronze.land_raw({"drivers": spark.createDataFrame([("D1",)], "driver string")}, root)
+    names = ("stores", "drivers", "routes")
+    assert bronze.land_files(spark, exports, root, names) == [("stores", True, 3), ("drivers", False, 1), ("routes", False, 0)]
+    stores = bronze.read_by_header(spark, bronze.table_folder(root, "stores"), ["store", "remark"])
+    assert sorted(map(tuple, stores.collect()), key=repr) == [("7", 'one, "two"\nthree')] * 2 + [(None, "")]
+    with pytest.raises(bronze.LandingError):
+        bronze.land_files(spark, exports, None, names)
+
+
+def test_warehouse_rows_that_break_a_rule_are_set_aside(spark, scratch):
+    at = "timestamp_ntz'2026-02-03 04:05:06'"
+    gold = {
+        "dim_cliente": spark.sql("select * from values ('C1','a','N','x'), ('C1','b','N','x'), ('C2',repeat('n',101),'N','x') t(id_cliente,nombre,zona,tipo_cliente)"),
+        "dim_producto": spark.sql("select 'P1' id_producto, 'Ropa' categoria, 1D precio, 'Express' tipo_entrega"),
+        "dim_tiempo": spark.sql(f"select {at} fecha, 2026 anio, 2 mes, 3 dia, 4 hora, 3 dia_semana"),
+        "fact_pedidos": spark.sql(f"select id_pedido, id_cliente, 'P1' id_producto, {at} fecha, 1D monto, 'X' estado from values "
+                                  "('O1','C1'), ('O1','C1'), ('O1','C2'), ('O2','C2'), ('O3',null), ('O0000000001','C2') t(id_pedido,id_cliente)"),
+    }
+    audit = os.path.join(scratch, "audit")
+    report = warehouse.load_with_keys(spark, gold, "dw_keys", os.path.join(scratch, "dw"), audit)
+    assert sorted(report) == sorted([
+        ("dim_cliente", "loaded", 1), ("dim_cliente", "repeated_key", 1), ("dim_cliente", "too_long", 1), ("dim_producto", "loaded", 1),
+        ("dim_tiempo", "loaded", 1), ("fact_pedidos", "loaded", 2), ("fact_pedidos", "repeated_key", 1),
+        ("fact_pedidos", "broken_reference", 2), ("fact_pedidos", "too_long", 1)])
+    assert sorted(r["id_pedido"] for r in spark.table("dw_keys.fact_pedidos").collect()) == ["O1", "O3"]
+    assert spark.read.parquet(os.path.join(audit, "fact_pedidos")).count() == 4
+    spark.sql("drop database dw_keys cascade")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rutalake.operators import telemetry as T
@@ -140,3 +141,54 @@ def test_bounded_redelivery_state_gives_same_alerts(spark, sf001, scratch):
     S.run_alert_stream(S.batch_stream(spark, src, max_files_per_trigger=1), out, cp, redelivery_horizon="24 hours")
     assert same_rows(S.read_alerts(spark, out), telemetry_reports.critical_alerts(spark, sf001))
     assert same_rows(S.read_dead_letters(spark, out), telemetry_reports.dead_letter_records(spark, sf001))
+
+
+def run_in_two_starts(sf001, scratch, run):
+    """Deliver half of the batches, run, deliver the rest, and run twice more from the same checkpoint."""
+    src = os.path.join(scratch, "src")
+    files = split_batches(sf001, src, 2)
+    for path, part in files:
+        pq.write_table(part, path)
+        run(src)
+    run(src)
+
+
+def test_archive_resumes_and_holds_every_readable_message_once(spark, sf001, scratch):
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    run_in_two_starts(sf001, scratch, lambda src: S.run_archive(S.batch_stream(spark, src), out, cp))
+    archive = S.read_archive(spark, out)
+    batches = spark.read.parquet(os.path.join(sf001, "lotes_iot.parquet"))
+    kept = archive.select("sequence_number").unionAll(telemetry_reports.dead_letter_records(spark, sf001).select("sequence_number"))
+    assert same_rows(kept, T.flatten_batches(batches).select("sequence_number").distinct())
+    assert archive.where("not day <=> to_date(reading_time)").isEmpty()
+    assert archive.where("temperatura is null").count() < archive.count() / 10
+
+
+def test_messages_one_per_row_resume_without_repeats(spark, sf001, scratch):
+    src, out, cp = (os.path.join(scratch, p) for p in ("messages", "out", "cp"))
+    records = T.flatten_batches(spark.read.parquet(os.path.join(sf001, "lotes_iot.parquet")))
+    messages = records.select(F.col("partition_key").alias("key"), F.try_to_binary("data", F.lit("base64")).alias("value"),
+                              F.col("sequence_number").alias("id"), "arrival")
+    for part in (messages.where("arrival >= '2025-10-01'"), messages, messages.limit(0)):
+        part.write.mode("append").parquet(src)
+        S.run_message_alerts(S.message_stream(spark, src), out, cp)
+    alerts = S.read_message_alerts(spark, out)
+    assert same_rows(alerts.drop("arrival"), telemetry_reports.critical_alerts(spark, sf001))
+    first = records.groupBy("sequence_number").agg(F.min("arrival").alias("arrival"))
+    assert alerts.select("sequence_number", "arrival").exceptAll(first).isEmpty()
+    dead = S.read_message_dead_letters(spark, out).select("id", "key", "reason")
+    assert same_rows(dead, telemetry_reports.dead_letter_records(spark, sf001).select("sequence_number", "partition_key", "reason"))
+
+
+@pytest.mark.parametrize(("report", "query", "keys"), [
+    (S.alert_counts_by_window, "stream_alert_counts_by_window", ["vehiculo", "window_start"]),
+    (S.latest_vehicle_state, "stream_latest_vehicle_state", ["vehiculo"]),
+    (S.processed_totals, "stream_processed_totals", ["_all"]),
+])
+def test_reports_resume_from_their_checkpoint(spark, sf001, scratch, report, query, keys):
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    run_in_two_starts(sf001, scratch, lambda src: S.run_changelog(report(S.batch_stream(spark, src)), out, cp))
+    expected = getattr(stream_reports, query)(spark, sf001)
+    values = [c for c in expected.columns if c not in keys]
+    got = S.latest_state(spark, out, keys, values).select(*expected.columns)
+    assert same_rows(got, expected)
