@@ -30,6 +30,8 @@ LOOSE = {
     "phone": r"(?:\G|(?<![0-9A-Za-z]))[+(]*+[0-9](?:[\x20()./-]{0,3}+[0-9]){6,14}+(?![0-9A-Za-z])",
 }
 KINDS = tuple(STRICT)
+#: Fewest and most digits of a certain card number.
+CARD_DIGITS = (16, 19)
 #: Proposals that the trees are grown on, at most; chosen by a hash of their place.
 TRAINING_ROWS = 50_000
 TREES, DEPTH = 8, 3
@@ -56,7 +58,7 @@ def _is_valid(kind: Column, match: Column) -> Column:
     digits = _digits(match)
     octet = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
     return (
-        F.when(kind == "card", F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False))
+        F.when(kind == "card", F.when(F.length(digits).between(*CARD_DIGITS), _passes_luhn(digits)).otherwise(False))
         .when(kind == "phone", F.length(digits).between(8, 15))
         .when(kind == "ip", match.rlike(rf"^({octet}\.){{3}}{octet}$"))
         .otherwise(True))
@@ -101,24 +103,31 @@ def _features() -> Column:
         match.rlike(r"@[^@]*\.[A-Za-z]{2,}$"), match.rlike("[^\\x00-\\x7F]"),
         before.rlike(r"(tel|phone|fon|fax|call|mobil|whatsapp)\W*\w*\W*$"), before.rlike(r"(mail|contact|kontakt|write)\W*\w*\W*$"),
         before.rlike(r"(card|visa|karte|carte|tarjeta|iban)\W*\w*\W*$"), before.rlike(r"(ip|host|server|addr\w*)\W*$"),
-        before.rlike(r"[$€£#=v]\s*$"), F.col("after").rlike(r"^\s*(%|€|\$|[ap]m\b|[0-9])"),
+        (F.col("kind") == "card") & _passes_luhn(_digits(match)), before.rlike(r"[$€£#=v]\s*$"), F.col("after").rlike(r"^\s*(%|€|\$|[ap]m\b|[0-9])"),
     ]
     numbers = [F.col("length"), digits, F.length(F.regexp_replace(match, "[^ ().:/-]", "")), digits / F.col("length")]
     return array_to_vector(F.array(*(F.coalesce(x.cast("double"), F.lit(0.0)) for x in flags + numbers)))
 
 
 def _selected(proposals: DataFrame) -> DataFrame:
-    """The proposals beside certain spans that the calibrated trees select."""
-    rows = proposals.withColumns({"features": _features(), "label": F.col("known").cast("double"), "kept_out": F.pmod(F.xxhash64("row"), F.lit(5)) == 0})
-    training = stage(rows.where("not kept_out").orderBy(F.xxhash64("row", "start", "kind")).limit(TRAINING_ROWS).select("features", "label"), "training")
+    """The proposals beside certain spans that the calibrated trees select.
+
+    A proposal is right if it overlaps a certain span.  Card numbers of other
+    lengths than the strict rule takes are neither right nor wrong, so they
+    are selected but not learned from.
+    """
+    judged = F.col("known") | (F.col("kind") != "card") | F.length(_digits(F.col("match"))).between(*CARD_DIGITS)
+    rows = proposals.withColumns({"features": _features(), "label": F.col("known").cast("double"), "judged": judged,
+                                  "kept_out": F.pmod(F.xxhash64("row"), F.lit(5)) == 0})
+    training = stage(rows.where("judged and not kept_out").orderBy(F.xxhash64("row", "start", "kind")).limit(TRAINING_ROWS).select("features", "label"), "training")
     if training.agg(F.count_distinct("label")).first()[0] < 2:
         return rows.where(F.lit(False))
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=4, featuresCol="features", labelCol="label").fit(training)
     scored = stage(model.transform(rows).withColumn("score", F.floor(1000 * vector_to_array("probability")[1]).cast("int")).select(
-        "row", "kind", "start", "end", "known", "kept_out", "score"), "scored")
+        "row", "kind", "start", "end", "known", "judged", "kept_out", "score"), "scored")
     right = total = 0
     threshold = None
-    for bin_ in scored.where("kept_out").groupBy("score").agg(F.count("*").alias("n"), F.sum(F.col("known").cast("int")).alias("k")).orderBy(F.desc("score")).collect():
+    for bin_ in scored.where("judged and kept_out").groupBy("score").agg(F.count("*").alias("n"), F.sum(F.col("known").cast("int")).alias("k")).orderBy(F.desc("score")).collect():
         right, total = right + bin_.k, total + bin_.n  # a row for each of 1001 scores at most
         if right >= PRECISION * total:
             threshold = bin_.score

@@ -196,3 +196,17 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(r.taken - r.target) <= 0.01 * r.target + 97
     again = mixing.copies(rows.repartition(5))
     assert mixed.exceptAll(again).isEmpty()
+
+
+def test_trees_add_cards_of_other_lengths_but_no_wrong_numbers(spark):
+    """Card numbers made up for the test: the strict pattern knows 16 digits and more, the trees learn the check digit."""
+    def card(i, length, off=0):
+        body = str(4 * 10 ** (length - 2) + i * 7919 * 104729 % 10 ** (length - 2))
+        total = sum(sum(divmod(2 * int(d), 10)) if place % 2 == 0 else int(d) for place, d in enumerate(reversed(body)))
+        return body + str((-total + off) % 10)
+
+    rows = [(i, f"order {'abc'[i % 3]} was paid with {card(i, 16, i % 2)} today") for i in range(600)]
+    rows += [(1000 + i, f"order {'abc'[i % 3]} was paid with {card(i, 15, i % 2)} today") for i in range(20)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "doc_id", "certain", "spans").collect()
+    assert {r.doc_id: (len(r.certain or []), len(r.spans or [])) for r in found} == {i: (1, 1) if i % 2 == 0 and i < 1000 else (0, 1) if i % 2 == 0 else (0, 0) for i, _ in rows}
