@@ -123,11 +123,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def mixed(documents: DataFrame) -> DataFrame:
     """The documents as the mix takes them: left out, once, or repeated as equal rows.
 
-    Rows that repeat a doc_id within a source are taken together.
+    Rows of a source with equal doc_id and text are taken together.  Other
+    rows that share a doc_id, or have none, are taken each for itself.
     """
-    units = documents.groupBy("doc_id", "source").agg(F.sum(word_count(F.col("text"))).alias("size"))
+    keyed = documents.withColumn("_unit", F.xxhash64("doc_id", "text"))
+    units = keyed.groupBy(F.col("_unit").alias("doc_id"), "source").agg(F.sum(word_count(F.col("text"))).alias("size"))
     taken = stage(copies(units).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies"), "taken")
-    own = (F.col("doc_id") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return documents.join(taken.withColumnRenamed("copies", "_copies"), own).withColumn(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")), "taken")
+    own = (F.col("_unit") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return keyed.join(taken, own).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)

@@ -142,14 +142,15 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id stays.
 
-    All columns are kept as they are.  Of rows that repeat a doc_id one stays.
+    All columns are kept as they are.  Groups go by the texts alone, so
+    different texts that share a doc_id, or have none, all stay.  NULL counts
+    as the largest doc_id, and of rows with equal ids any one may stay.
     """
-    prints = documents.select("doc_id", fingerprint(F.col("text")).alias("fp"))
-    groups = near_duplicate_groups(prints)
-    kept = stage(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "kept")
-    single = documents.join(kept.select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
-    again = kept.where("count > 1").select("doc_id")
-    if again.isEmpty():
-        return single
-    return single.join(again, "doc_id", "left_anti").unionByName(
-        documents.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*documents.columns)
+    folder = run_folder(documents.sparkSession, "one-per-group")
+    numbered = stage(documents.withColumns({
+        "_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col("text"))}), "numbered", folder)
+    place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
+    firsts = stage(numbered.groupBy("_fp").agg(F.min(place).alias("first")), "firsts", folder)
+    groups = near_duplicate_groups(firsts.select(F.col("first._row").alias("doc_id"), F.col("_fp").alias("fp")))
+    kept = firsts.join(groups, F.col("_fp") == F.col("fp")).groupBy("component_id").agg(F.min("first").alias("first"))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(*documents.columns)

@@ -69,6 +69,18 @@ def test_one_of_each_group_stays(documents):
     assert 0 in ids and 64 not in ids and len([i for i in ids if i == 5]) == 1
 
 
+def test_texts_without_id_or_with_a_shared_one_stay(spark):
+    """Each text is made up of words of its own, so none is a near copy of another."""
+    def text(i):
+        return " ".join(f"w{i}x{j}" for j in range(30))
+
+    rows = [(None, text(i), "s") for i in range(5)] + [(7, text(i), "s") for i in range(5, 8)] + [(8, text(8), "s"), (None, text(8), "s")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.keep_one_per_group(documents)
+    assert sorted((r.text, r.doc_id or 0) for r in kept.collect()) == sorted((text(i), 0 if i < 5 else 7 if i < 8 else 8) for i in range(9))
+    assert sorted(r.text for r in mixing.mixed(kept).collect()) == sorted(map(text, range(9)))
+
+
 def test_pieces_hold_every_token_once(documents):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     odd = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
