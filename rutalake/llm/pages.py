@@ -27,42 +27,66 @@ _RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcapti
 _MAIN = frozenset(["article", "main"])
 _CONTAINERS = frozenset("address details div dl fieldset figure header ol section table tbody thead ul".split())
 _BLOCKS = _RUNNING | _CONTAINERS | _MAIN | {"body", "hr"}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without main text, wherever they stand.
 _DROPPED = frozenset(
     "head title script style template noscript iframe object svg nav menu footer aside form button select textarea dialog".split())
-#: Beginnings of classes and ids that mark the same parts in general elements.
+#: Classes and ids that mark the same parts in general elements.  They count as a whole: "search" and
+#: "search-form" do, but not "search-engines", an id made from a title, nor "comments-open", a state of the page.
 _MARKED = re.compile(
-    r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|newsletter|"
-    r"subscribe|sidebar|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|related|recommended|"
-    r"comments?|disqus|replies|respond|footer|site-?(header|footer|nav)|page-?(header|footer)|masthead|login|search)(?![a-z0-9]).*", re.IGNORECASE)
+    r"ads?|adverts?|advertisements?|advertising|sponsor(ed|s)?|promo(s|ted|tions?)?|banner|cookies?|consent|gdpr|notice|notification|alert|"
+    r"popup|modal|overlay|newsletter|subscribe|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|related|"
+    r"recommended|comments?|disqus|replies|respond|footer|site-?(header|footer|nav)|page-?(header|footer)|masthead|login|search|"
+    r"(ads?|advert|banner)[-_]+(banner|box|container|slot|unit|wrapper)|cookies?[-_]+(banner|bar|consent|notice|popup)|"
+    r"newsletter[-_]+(box|form|signup)|(share|sharing|social)[-_]+(bar|buttons?|icons|links|share)|(related|recommended)[-_]+(articles|links|posts|stories)|"
+    r"comments?[-_]+(area|form|list|section)|(nav|menu)[-_]+(bar|links|list|menu)|(search|login)[-_]+(bar|box|form)|"
+    r"(sidebar|footer)[-_]+(links|menu|nav|widgets?)", re.IGNORECASE)
 #: An element of these names ends an open one of the same kind.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 class _Element:
-    __slots__ = ("name", "drops", "main", "parts", "subtree")
+    __slots__ = ("name", "drops", "main", "parts", "subtree", "spare")
 
-    def __init__(self, name: str, drops: bool, main: bool, subtree: int | None):
-        self.name, self.drops, self.main, self.subtree, self.parts = name, drops, main, subtree, [name]
+    def __init__(self, name: str, drops: int, main: bool, subtree: int | None, spare: int):
+        self.name, self.drops, self.main, self.subtree, self.spare, self.parts = name, drops, main, subtree, spare, [name]
+
+
+#: How an element drops its text: not, but for an article in it, or wholly.
+_KEEPS, _BUT_ARTICLE, _WHOLLY = range(3)
 
 
 class _Page(HTMLParser):
-    """Blocks of text (main, text, numbers of the containers around it), and a hash for each container."""
+    """Blocks of text (main, text, numbers of the containers around it, spare), and a hash for each container.
+
+    ``spare`` numbers the articles inside marked elements.  Such an article can
+    be a teaser beside the page's own text, or the page's article in an oddly
+    marked wrapper; ``own_blocks`` tells them apart.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks, self.hashes, self.has_main = [], [], False
-        self._open, self._text = [_Element("", False, False, None)], []
+        self._has_article, self._spares = False, 0
+        self._open, self._text = [_Element("", _KEEPS, False, None, 0)], []
         self.feed(html)
         self.close()
         self._leave(1)
 
+    def own_blocks(self) -> list[tuple]:
+        """The main part's blocks, with spare articles if the page has no other and they are one or all there is."""
+        own = [b for b in self.blocks if not b[3] and (b[0] or not self.has_main)]
+        if self._has_article or own and self._spares != 1:
+            return own
+        return [b for b in self.blocks if b[3] or b[0] or not self.has_main]
+
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
-            around = [e.subtree for e in self._open if e.subtree is not None]
-            self.blocks.append((self._open[-1].main, text, around))
+            last = self._open[-1]
+            around = [e.subtree for e in self._open if e.subtree is not None and e.spare == last.spare]
+            self.blocks.append((last.main, text, around, last.spare))
             self._open[-1].parts.append(text)
 
     def _leave(self, depth: int) -> None:
@@ -72,7 +96,8 @@ class _Page(HTMLParser):
                 self._flush()
             element = self._open.pop()
             digest = xxhash.xxh64_hexdigest("\0".join(element.parts))
-            self._open[-1].parts.append(digest)
+            if element.spare == self._open[-1].spare:
+                self._open[-1].parts.append(digest)
             if element.subtree is not None:
                 self.hashes[element.subtree] = int(digest, 16) - (1 << 63)
 
@@ -88,15 +113,27 @@ class _Page(HTMLParser):
         if name in _VOID:
             self._text.append(" " if name == "br" else "")
             return
-        marks = " ".join(value or "" for key, value in attributes if key in ("class", "id", "role")).split()
-        drops = above.drops or name in _DROPPED or (name == "header" and not above.main) or (
-            name not in ("html", "body") and any(map(_MARKED.fullmatch, marks)))
-        main = not drops and (above.main or name in _MAIN or "main" in marks and name != "body")
-        self.has_main |= main
+        titled = name in _HEADINGS or above.name in _HEADINGS  # its id is made from the title
+        marks = " ".join(value or "" for key, value in attributes if key in ("class", "role") or key == "id" and not titled).split()
+        drops, spare = above.drops, above.spare
+        if name in _DROPPED and name != "form" or name == "header" and not above.main:
+            drops = _WHOLLY
+        elif name == "form" or name not in ("html", "body") and any(map(_MARKED.fullmatch, marks)):
+            drops = max(drops, _BUT_ARTICLE)
+        starts = name in _MAIN or "main" in marks and name != "body"
+        if starts and drops == _BUT_ARTICLE:
+            if name != "article":
+                drops = _KEEPS
+            elif not any(e.name == "article" and not e.drops for e in self._open):
+                self._spares += 1
+                drops, spare = _KEEPS, self._spares
+        main = not drops and (above.main or starts)
+        self.has_main |= main and not spare
+        self._has_article |= main and not spare and name == "article"
         container = name in _CONTAINERS and not drops
         if container:
             self.hashes.append(0)
-        self._open.append(_Element(name, drops, main, len(self.hashes) - 1 if container else None))
+        self._open.append(_Element(name, drops, main, len(self.hashes) - 1 if container else None, spare))
 
     def _end_open(self, names: set[str]) -> None:
         """End an open element of ``names`` that no container separates from here."""
@@ -135,7 +172,7 @@ def page_parts(html: Column) -> Column:
         for html in pages:
             page = _Page(html.as_py() or "")
             blocks = [{"text": text, "around": [page.hashes[i] for i in around]}
-                      for main, text, around in page.blocks if main or not page.has_main]
+                      for _, text, around, _ in page.own_blocks()]
             rows.append({"blocks": blocks, "containers": sorted({h for b in blocks for h in b["around"]})})
         return pa.array(rows, pa.struct({"blocks": pa.list_(block), "containers": pa.list_(pa.int64())}))
 

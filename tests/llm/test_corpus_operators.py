@@ -183,6 +183,20 @@ def test_site_template_goes_and_article_stays(spark):
     assert (found[90], found[91], found[92]) == ("", "", "A\nb c")
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article><h2 id="search">Search</h2><section id="social-impact"><p>a</p></section><div id="share-capital">b</div></article>', "Search\na\nb"),
+    ('<div class="content sidebar-right"><article>a</article></div>', "a"),
+    ('<div class="comments-open"><p>a</p></div>', "a"),
+    ('<div class="social"><article>a</article></div>', "a"),
+    ('<form><div class="sidebar"><main><p>a</p></main></div></form>', "a"),
+    ('<main>a</main><div class="related"><article>b</article><article>c</article></div>', "a"),
+    ('<article>a<div class="related-posts"><article>b</article></div></article><div class="ad">c</div>', "a"),
+])
+def test_marks_drop_boilerplate_but_no_article(spark, html, text):
+    rows = spark.createDataFrame([(1, "http://a.example", html)], "page_id long, url string, html string")
+    assert pages.extract_text(rows).first().text == text
+
+
 def test_text_statistics(spark):
     text = "a b c d e f g h i\na b c d e f g h i\n\n\n# x"
     row = spark.createDataFrame([(text,)], "text string").select(quality.text_statistics(F.col("text")).alias("s")).first().s
