@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from rutalake.session import run_folder, stage
 
-#: Different pages of a host that must hold an equal subtree before it counts as template.
-TEMPLATE_PAGES = 10
+#: Different pages of a host that must hold an equal subtree before it counts as template: so many at least, and
+#: this share of all the host's different pages, as in a large site short lists and tables recur by chance.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.01
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start and end a block of text; the first ones hold running text and are never template alone.
@@ -193,11 +194,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     folder = run_folder(pages.sparkSession, "pages")
     parsed = stage(pages.select("page_id", "url", page_parts(F.col("html")).alias("parts")).select(
         "page_id", "url", "parts.*", F.monotonically_increasing_id().alias("row")), "parsed", folder)
+    parsed = parsed.withColumn("host", host(F.col("url")))
     plain = parsed.where(F.size("containers") == 0)
-    framed = parsed.where(F.size("containers") > 0).withColumn("host", host(F.col("url")))
-    held = framed.select("row", "host", F.xxhash64("blocks.text").alias("content"), F.explode("containers").alias("container"))
-    template = held.select("host", "container", "content").distinct().groupBy("host", "container").count().where(
-        F.col("count") >= TEMPLATE_PAGES).select("host", "container")
+    framed = parsed.where(F.size("containers") > 0)
+    held = framed.select("row", "host", F.explode("containers").alias("container"))
+    # The NULL container stands for the page itself, so its count is the number of the host's pages.
+    counts = stage(parsed.select("host", F.xxhash64("blocks.text").alias("content"), F.explode(
+        F.concat("containers", F.array(F.lit(None).cast("long")))).alias("container")).distinct().groupBy("host", "container").count().where(
+        F.col("count") >= TEMPLATE_PAGES), "counts", folder)
+    sizes = counts.where("container is null").select("host", F.col("count").alias("pages"))
+    template = counts.where("container is not null").join(sizes, "host").where(
+        F.col("count") >= TEMPLATE_SHARE * F.col("pages")).select("host", "container")
     found = held.join(template, ["host", "container"]).groupBy("row").agg(F.collect_set("container").alias("template"))
     own = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["around"], F.col("template")))
     rest = framed.join(found, "row", "left").select("page_id", "url", own.alias("blocks"))

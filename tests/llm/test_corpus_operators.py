@@ -183,6 +183,13 @@ def test_site_template_goes_and_article_stays(spark):
     assert (found[90], found[91], found[92]) == ("", "", "A\nb c")
 
 
+def test_parts_that_recur_by_chance_stay_on_a_large_site(spark):
+    page = "<body><div>Welcome</div><p>Story {}</p>{}</body>"
+    rows = [(i, "http://a.example", page.format(i, "<ul><li>yes<li>no</ul>" if i < 11 else "")) for i in range(1500)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id in (3, 900)")
+    assert {r.page_id: r.text for r in found.collect()} == {3: "Story 3\nyes\nno", 900: "Story 900"}
+
+
 @pytest.mark.parametrize("html, text", [
     ('<article><h2 id="search">Search</h2><section id="social-impact"><p>a</p></section><div id="share-capital">b</div></article>', "Search\na\nb"),
     ('<div class="content sidebar-right"><article>a</article></div>', "a"),
