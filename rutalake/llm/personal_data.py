@@ -38,6 +38,7 @@ TREES, DEPTH = 8, 3
 #: Share of the selected proposals that must be certain spans, measured on documents kept out of training.
 PRECISION = 0.98
 _CONTEXT = 24
+_PHONE_WORD = r"(tel|phone|fon|fax|call|mobil|whatsapp)\W*\w*\W*$"
 
 
 def _digits(text: Column) -> Column:
@@ -94,14 +95,39 @@ def _spans(texts: DataFrame) -> DataFrame:
     return sure.withColumn("known", overlaps)
 
 
+def _judged() -> Column:
+    """Whether a proposal can be learned from: it is certain, or surely wrong.
+
+    A proposal beside all certain spans is surely wrong if its kind's strict
+    pattern could have matched that form, or if it reads as another thing: a
+    date, time, amount, hardware address, or a bare number without a word for
+    phones before it.  Any other form, such as a phone number without country
+    code, is neither right nor wrong.
+    """
+    kind, match = F.col("kind"), F.col("match")
+    strict_form = (
+        F.when(kind == "card", F.length(_digits(match)).between(*CARD_DIGITS) & ~match.rlike("[./_]"))
+        .when(kind == "phone", match.startswith("+") & ~match.contains("/"))
+        .when(kind == "ip", match.rlike(r"^[0-9]+(\.[0-9]+){3}$"))
+        .otherwise(~match.rlike(r"[^\x00-\x7F]")))
+    other_thing = F.when(kind == "phone", match.rlike(
+        r"^((19|20)[0-9]{2}([./-])[0-9]{1,2}\3[0-9]{1,2}\b.*|[0-9]{1,2}([./-])[0-9]{1,2}\4(19|20)[0-9]{2}\b.*|[0-9]{1,3}([. ][0-9]{3})+|[0-9]+(\.[0-9]+){3}|[0-9]+\.[0-9]+)$")
+        | match.rlike("^[0-9]+$") & ~F.lower("before").rlike(_PHONE_WORD)).when(kind == "ip", match.rlike(
+            r"^([0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}$|^[0-9]{1,2}(:[0-9]{2}){2}[.:][0-9]+$")).otherwise(False)
+    return F.when(F.col("known"), ~other_thing | (kind == "ip")).otherwise(strict_form | other_thing)
+
+
 def _features() -> Column:
-    """Format and context of a proposal, as a vector."""
+    """Format and context of a proposal, as a vector.
+
+    Nothing in it tells only whether the strict pattern allows the form, such
+    as a leading "+" or letters of other alphabets.
+    """
     match, digits = F.col("match"), F.length(_digits(F.col("match")))
     before = F.lower("before")
     flags = [
-        *(F.col("kind") == kind for kind in KINDS), match.startswith("+"), match.contains("("), match.rlike("[0-9]{5}"),
-        match.rlike(r"@[^@]*\.[A-Za-z]{2,}$"), match.rlike("[^\\x00-\\x7F]"),
-        before.rlike(r"(tel|phone|fon|fax|call|mobil|whatsapp)\W*\w*\W*$"), before.rlike(r"(mail|contact|kontakt|write)\W*\w*\W*$"),
+        *(F.col("kind") == kind for kind in KINDS), match.contains("("), match.rlike("[0-9]{5}"),
+        match.rlike(r"@[^@]*\.\p{L}{2,}$"), before.rlike(_PHONE_WORD), before.rlike(r"(mail|contact|kontakt|write)\W*\w*\W*$"),
         before.rlike(r"(card|visa|karte|carte|tarjeta|iban)\W*\w*\W*$"), before.rlike(r"(ip|host|server|addr\w*)\W*$"),
         (F.col("kind") == "card") & _passes_luhn(_digits(match)), before.rlike(r"[$€£#=v]\s*$"), F.col("after").rlike(r"^\s*(%|€|\$|[ap]m\b|[0-9])"),
     ]
@@ -112,12 +138,10 @@ def _features() -> Column:
 def _selected(proposals: DataFrame) -> DataFrame:
     """The proposals beside certain spans that the calibrated trees select.
 
-    A proposal is right if it overlaps a certain span.  Card numbers of other
-    lengths than the strict rule takes are neither right nor wrong, so they
-    are selected but not learned from.
+    A proposal is right if it overlaps a certain span.  Forms that the strict
+    patterns cannot match are selected but not learned from.
     """
-    judged = F.col("known") | (F.col("kind") != "card") | F.length(_digits(F.col("match"))).between(*CARD_DIGITS)
-    rows = proposals.withColumns({"features": _features(), "label": F.col("known").cast("double"), "judged": judged,
+    rows = proposals.withColumns({"features": _features(), "label": F.col("known").cast("double"), "judged": _judged(),
                                   "kept_out": F.pmod(F.xxhash64("row"), F.lit(5)) == 0})
     training = stage(rows.where("judged and not kept_out").orderBy(F.xxhash64("row", "start", "kind")).limit(TRAINING_ROWS).select("features", "label"), "training")
     if training.agg(F.count_distinct("label")).first()[0] < 2:

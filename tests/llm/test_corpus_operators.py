@@ -243,3 +243,16 @@ def test_trees_add_cards_of_other_lengths_but_no_wrong_numbers(spark):
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select(
         "doc_id", "certain", "spans").collect()
     assert {r.doc_id: (len(r.certain or []), len(r.spans or [])) for r in found} == {i: (1, 1) if i % 2 == 0 and i < 1000 else (0, 1) if i % 2 == 0 else (0, 0) for i, _ in rows}
+
+
+def test_trees_add_forms_that_the_strict_patterns_lack(spark):
+    """Numbers and addresses made up for the test; dates and order numbers stay out."""
+    sure = ["ring +1 (212) 555-{:04} now", "from 10.20.30.{:.0f} now", "to ana{}@mail.example now"]
+    rows = [(i, sure[i % 3].format(i % 250)) for i in range(900)]
+    rows += [(1000 + i, f"on 2024-{i % 12 + 1:02}-{i % 28 + 1:02} order {70_000_000 + i} came") for i in range(300)]
+    added = ["ring (212) 555-0100 now", "from 2001:0db8:0000:0000:0000:ff00:0042:8329 now", "to почта@пример.испытание now"]
+    rows += [(2000 + i, text) for i, text in enumerate(added)]
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans or []] for r in personal_data.personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()}
+    assert [found.pop(2000 + i) for i in range(3)] == [[("phone", 5)], [("ip", 5)], [("email", 3)]]
+    assert not any(found.values())
