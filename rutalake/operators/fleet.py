@@ -373,7 +373,8 @@ def zone_delivery_sla_breaches(deliveries: DataFrame, agreements: DataFrame) ->
     def last_if_null(name: str) -> F.Column:
         return F.struct(F.col(name).isNull().alias("missing"), F.col(name).alias("value"))
 
-    latest = F.struct((-F.unix_micros(F.col("registrado").cast("timestamp"))).alias("age"),
+    # Differences of zone-less times don't depend on the session's time zone.
+    latest = F.struct(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - registrado").alias("age"),
                       last_if_null("tolerancia_min").alias("limit"), last_if_null("tipo_entrega").alias("service"))
     agreed = agreements.groupBy(F.col("id_pedido").alias("_order")).agg(F.min(latest).alias("_a")).select(
         "_order", F.col("_a.limit.value").alias("_limit"), F.col("_a.service.value").alias("tipo_entrega"))

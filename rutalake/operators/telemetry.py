@@ -173,9 +173,9 @@ def alert_positions(alerts: DataFrame) -> DataFrame:
     )
 
 
-def lookup_alerts(alerts: DataFrame, ids: DataFrame, column: str = "sequence_number") -> DataFrame:
-    """Stored alerts whose ``column`` is requested, each once; a semi join needs no dedup of requests."""
-    return alerts.join(ids.select(column), column, "left_semi").select(*ALERT_COLUMNS)
+def lookup_alerts(alerts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Alerts whose message is requested, each once; a semi join needs no dedup of requests."""
+    return alerts.join(ids.select("sequence_number"), "sequence_number", "left_semi").select(*ALERT_COLUMNS)
 
 
 def alerts_per_vehicle_day(positions: DataFrame) -> DataFrame:
@@ -206,10 +206,19 @@ def late_messages(classified: DataFrame, threshold_hours: float = 1.0) -> DataFr
 
 
 def _plain_number(c: str) -> F.Column:
-    """Double as plain decimal text that reads back as the same double."""
+    """Double as plain decimal text that reads back as the same double.
+
+    Very large and very small numbers have an exponent in their shortest
+    text; their digits are kept and the point is moved instead.
+    """
     shortest = F.col(c).cast("string")
-    plain = F.regexp_replace(F.col(c).cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    return F.when(shortest.contains("E"), plain).otherwise(shortest)
+    exponent = F.regexp_extract(shortest, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_extract(shortest, r"([\d.]+)E", 1), r"\.|\.?0+$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0"),
+                     F.when(F.length(digits) > exponent + 1, F.concat(F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))).otherwise(""))
+    sign = F.when(F.col(c) < 0, "-").otherwise("")
+    return F.when(exponent.isNull(), shortest).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rutalake.operators import fleet, forecast
+from rutalake.operators import fleet, forecast, relief
 from rutalake.plans.sales_reports import fact
 from rutalake.sources.raw import read_raw
 
@@ -118,3 +118,8 @@ def zone_delivery_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.weekly_delivery_forecast(_deliveries(spark, folder))
+
+
+def nearest_relief_truck(spark: SparkSession, folder: str) -> DataFrame:
+    readings = _readings(spark, folder)
+    return relief.nearest_relief_truck(fleet.cold_chain_excursions(readings), readings)

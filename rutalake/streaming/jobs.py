@@ -35,6 +35,7 @@ from rutalake.functions.parsing import parse_number, parse_timestamp
 from rutalake.operators import telemetry as T
 from rutalake.operators.sequences import gap_runs
 from rutalake.session import spread
+from rutalake.sources.keyed import write_keyed
 
 
 def batch_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -129,7 +130,7 @@ def run_alert_stream(stream: DataFrame, out_root: str, checkpoint: str,
             alerts = batch.where(F.col("outcome") == M.ALERT).select(
                 T.alert_id(F.col("sequence_number")).alias("alert_id"), "sequence_number", *T.ALERT_FIELDS
             )
-            alerts.write.mode("overwrite").parquet(_batch_dir(alerts_root, batch_id))
+            write_keyed(alerts, _batch_dir(alerts_root, batch_id), "alert_id")
             dead = batch.where(F.col("outcome").isin(*M.DEAD_LETTER_OUTCOMES)).select(
                 "sequence_number", "partition_key", "data", F.col("outcome").alias("reason")
             )

@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rutalake.operators import fleet
 from rutalake.operators.forecast import weekly_delivery_forecast
 from rutalake.plans import fleet_reports, sales_reports, sales_jobs
 
@@ -173,3 +174,18 @@ def test_forecast_beats_last_week_and_uses_earlier_weeks_only(spark, sf001):
     past = {(r["zona"], r["week_start"]): r["forecast"] for r in earlier}
     assert all(past.get((r["zona"], r["week_start"]), r["forecast"]) == r["forecast"] for r in rows if r["week_start"] <= border)
     assert weekly_delivery_forecast(deliveries.limit(0)).count() == 0
+
+
+def test_latest_agreement_counts_in_every_time_zone(spark):
+    """On that day clocks in New York skip the hour after two."""
+    time = dt.datetime(2025, 3, 9, 2, 50)
+    agreed = spark.createDataFrame([("O1", time, "A", 10), ("O1", time + dt.timedelta(minutes=20), "B", 10)],
+                                   "id_pedido string, registrado timestamp_ntz, tipo_entrega string, tolerancia_min long")
+    delivery = spark.createDataFrame([("O1", time, time, "N", "D1", "V1")],
+                                     "id_pedido string, hora_programada timestamp_ntz, hora_real timestamp_ntz, zona string, conductor string, vehiculo string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert fleet.zone_delivery_sla_breaches(delivery, agreed).first().tipo_entrega == "B"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

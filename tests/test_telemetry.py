@@ -14,6 +14,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from rutalake.contracts import SENSORES
 from rutalake.operators import telemetry as T
 from rutalake.plans import telemetry_reports as R
 from rutalake.sources.raw import read_raw
@@ -294,3 +295,10 @@ def test_late_messages_match_python(spark, folder):
     assert set(got) == set(expected)
     for k, (n, worst) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - worst) < 1e-6
+
+
+def test_numbers_of_any_size_keep_their_value_as_text(spark):
+    values = [1e25, 1e-20, 1.2345678901234567e-5, -5e-324, 1.7976931348623157e308, 1e7, -1.25e10, 123456789.125, 0.0, -0.0]
+    rows = spark.createDataFrame([("V", None, v, None, None, None) for v in values], SENSORES)
+    texts = [json.loads(r.payload)["latitud"] for r in T.encode_readings(rows.coalesce(1)).collect()]
+    assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
