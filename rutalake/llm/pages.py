@@ -102,6 +102,11 @@ class _Page(HTMLParser):
             if element.subtree is not None:
                 self.hashes[element.subtree] = int(digest, 16) - (1 << 63)
 
+    def parse_html_declaration(self, at: int) -> int:
+        """Comments end where they should, other declarations at the next ``>``; without an end they go on to that of the page."""
+        end = self.parse_comment(at) if self.rawdata.startswith("<!--", at) else self.parse_bogus_comment(at, 0)
+        return end if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, name: str, attributes: list) -> None:
         above = self._open[-1]
         if name in _BLOCKS or name in _DROPPED:
