@@ -9,12 +9,13 @@ hashing and joined to groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rutalake.operators.components import connected_components
@@ -22,6 +23,8 @@ from rutalake.session import run_folder, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+#: Parts of a fingerprint that have a table each.
+SEGMENTS = 2
 #: Shingles that vote at once; bounds the memory of one very long text.
 _VOTES = 1 << 14
 
@@ -56,59 +59,73 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return vote(text.cast("binary"))
 
 
-def _segment_balls(max_bits: int, segments: int = 2) -> tuple[list[int], list[int]]:
-    """Bit masks that the two sides of a match may flip: half of ``max_bits`` each.
+def _near_values(bits: range, radius: int) -> list[int]:
+    """Masks that flip at most ``radius`` of the given bits, as signed numbers."""
+    masks = [sum(1 << b for b in flipped) for flips in range(radius + 1) for flipped in combinations(bits, flips)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-    Masks are put together from small balls around each segment's value, so
-    every mask names the bits flipped in one or more segments.
-    """
-    width = 64 // segments
-    ball = {0: {0}}
-    for flips in range(1, (max_bits + 1) // 2 + 1):
-        within = {sum(1 << b for b in bits) for s in range(segments)
-                  for bits in combinations(range(s * width, (s + 1) * width), flips)}
-        across = {a | b for part in range(1, flips) for a in ball[part] for b in ball[flips - part] if not a & b}
-        ball[flips] = within | across
 
-    def up_to(radius: int) -> list[int]:
-        masks = sorted(m for flips in range(radius + 1) for m in ball[flips])
-        return [m - (1 << 64) if m >> 63 else m for m in masks]
+def _whole(bits: range) -> int:
+    """Mask of all the given bits, as a signed number."""
+    mask = sum(1 << b for b in bits)
+    return mask - (1 << 64) if mask >> 63 else mask
 
-    return up_to((max_bits + 1) // 2), up_to(max_bits // 2)
 
+def with_matches(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+    """The fingerprints that the segment tables find another one for, at most ``max_bits`` apart or by chance.
 
-def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    Every segment has a table of its values.  Each fingerprint looks up the
+    values near its own.  The radii of all segments are chosen so that two
+    fingerprints ``max_bits`` apart are near enough in one segment at least.
+    Where an odd number of bits is flipped, one of two fingerprints has an
+    even number of bits in the segment, and only that one looks.
+    """
+    parts = []
+    for number in range(segments):
+        bits = range(64 * number // segments, 64 * (number + 1) // segments)
+        # Together the radii are max_bits + 1 - segments; below 0 a segment isn't needed.
+        radius = (max_bits + segments - number) // segments - 1
+        if radius < 0:
+            continue
+        window = F.lit(_whole(bits))
+        masks = _near_values(bits, radius)
+        fewer = [m for m in masks if (m & (1 << 64) - 1).bit_count() % 2 == 0]
+        even = F.bit_count(F.col("fp").bitwiseAND(window)) % 2 == 0
+        near = F.explode(F.when(even, F.array(*map(F.lit, masks))).otherwise(F.array(*map(F.lit, fewer))))
+        parts.append(fingerprints.select("fp", near.alias("mask")).select(
+            F.lit(number).alias("segment"), F.col("fp").bitwiseAND(window).bitwiseXOR(F.col("mask")).alias("value"), "fp"))
+    entries = reduce(DataFrame.unionAll, parts)
+    entry = Window.partitionBy("segment", "value")
+    return entries.withColumns({"least": F.min("fp").over(entry), "most": F.max("fp").over(entry)}).where(
+        "least <> most").select("fp").distinct()
+
+
+def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
     """Links (a, b) that tie all distinct fingerprints at most ``max_bits`` apart into one component.
 
-    ``fingerprints`` has one long column ``fp`` without repeats.  Multi-index
-    hashing looks near values of a segment up in a table.  In a large group of
-    near copies thousands of fingerprints share a segment, and comparing all
-    of them would grow with the square of the group.  So a table entry here is
-    the near value of one segment together with the other segments' bits: two
-    fingerprints ``max_bits`` apart always share an entry half-way between
-    them, and no entry has more members than a ball has values.  Within an
-    entry each member is tied to the smallest of the other side, and the
-    complete distance is verified.
+    ``fingerprints`` has one long column ``fp`` without repeats.  The segment
+    tables leave only those with a possible match.  In a large group of near
+    copies thousands of them share a segment, and comparing all of these
+    would grow with the square of the group.  So they are split by all
+    bits: two fingerprints ``max_bits`` apart share a value half-way between
+    them, and no such value has more members than a ball has values.  Each
+    member is tied to the smallest of the other side, and the complete
+    distance is verified.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be from 0 to 4: the number of near values grows steeply")
-    outer, inner = _segment_balls(max_bits)
+    found = stage(with_matches(fingerprints, max_bits, segments), "matched")
+    outer, inner = (_near_values(range(64), radius) for radius in ((max_bits + 1) // 2, max_bits // 2))
 
     def entries(masks: list[int], side: str) -> DataFrame:
-        return fingerprints.select(F.explode(F.array(*map(F.lit, masks))).alias("mask"), "fp").select(
+        return found.select("fp", F.explode(F.array(*map(F.lit, masks))).alias("mask")).select(
             F.col("fp").bitwiseXOR(F.col("mask")).alias("entry"), "fp", F.lit(side).alias("side"))
 
-    table = entries(outer, "outer")
-    if inner != outer:
-        table = table.unionByName(entries(inner, "inner"))
-    other = F.col("outer") if inner == outer else F.when(F.col("side") == "outer", F.col("inner")).otherwise(F.col("outer"))
-    shared = table.groupBy("entry").agg(
-        F.min(F.when(F.col("side") == "outer", F.col("fp"))).alias("outer"),
-        F.min(F.when(F.col("side") == "inner", F.col("fp"))).alias("inner"),
-        F.min("fp").alias("least"), F.max("fp").alias("most"), F.collect_set(F.struct("fp", "side")).alias("members"),
-    ).where(F.col("least") != F.col("most"))
-    found = shared.select("outer", "inner", F.explode("members").alias("m")).select("outer", "inner", "m.fp", "m.side")
-    return found.select(F.col("fp").alias("a"), other.alias("b")).where(
+    table = entries(outer, "outer").unionByName(entries(inner, "inner"))
+    entry = Window.partitionBy("entry")
+    least = {side: F.min(F.when(F.col("side") == side, F.col("fp"))).over(entry) for side in ("outer", "inner")}
+    return table.withColumns({"outer": least["outer"], "inner": least["inner"]}).select(
+        F.col("fp").alias("a"), F.when(F.col("side") == "outer", F.col("inner")).otherwise(F.col("outer")).alias("b")).where(
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).distinct()
 
 

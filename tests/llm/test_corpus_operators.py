@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -33,26 +34,43 @@ def documents(spark):
     return spark.createDataFrame(rows, SCHEMA).cache()
 
 
-def test_fingerprints_within_two_bits_are_linked(spark):
+@pytest.mark.parametrize(("max_bits", "segments"), [(2, 2), (2, 1), (2, 3), (2, 5), (0, 2), (1, 2), (3, 2), (4, 2)])
+def test_near_fingerprints_are_linked_whatever_the_segments(spark, max_bits, segments):
     draw = random.Random(1)
     prints = {0}
     for _ in range(30):
         base = draw.getrandbits(64)
-        prints |= {base, base ^ 1 << 63, base ^ 3, base ^ 1 << 5 ^ 1 << 40, base ^ 7 << 20}
+        prints |= {base, base ^ 1 << 63, base ^ 3, base ^ 1 << 5 ^ 1 << 40, base ^ 7 << 20, base ^ 1 << 8 ^ 1 << 30 ^ 1 << 50 ^ 1 << 60}
     values = [p - (1 << 64) if p >> 63 else p for p in prints]
-    rows = list(enumerate(values, 100))
-    root = {i: i for i, _ in rows}
+    root = {i: i for i in values}
 
     def top(i):
         return i if root[i] == i else top(root[i])
 
-    for i, a in rows:
-        for j, b in rows:
-            if i < j and ((a ^ b) & (2**64 - 1)).bit_count() <= 2:
-                low, high = sorted((top(i), top(j)))
-                root[high] = low
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fp long"), max_bits, segments).collect()
+    assert all(((a ^ b) & (2**64 - 1)).bit_count() <= max_bits for a, b in links)
+    for a, b in links:
+        root[top(a)] = top(b)
+    for a in values:
+        for b in values:
+            assert ((a ^ b) & (2**64 - 1)).bit_count() > max_bits or top(a) == top(b)
+
+
+def test_groups_have_the_smallest_id_that_can_be_reached(spark):
+    rows = [(9, 0), (7, 3), (5, 15), (4, 0), (3, 1 << 40), (8, 7 << 40), (2, -1), (2, -1)]
     found = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, fp long")).collect()
-    assert {(r.doc_id, r.component_id) for r in found} == {(i, top(i)) for i, _ in rows}
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(2, 2), (2, 2), (3, 3), (4, 3), (5, 3), (7, 3), (8, 3), (9, 3)]
+
+
+def test_fingerprints_are_majorities_of_shingle_hashes(spark):
+    """The rule in plain words: a bit is set if more than half of all shingles' hashes have it."""
+    texts = ["a B c d", "one Two", "\u00c9t\u00e9 \u00a0x y z", "w " * 100, "a b c a b c a b c", None, " \n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, row in zip(texts, rows.select(simhash.fingerprint(F.col("text"))).collect(), strict=True):
+        words = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert row[0] & (2**64 - 1) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda s: s[0])
@@ -204,6 +222,15 @@ def test_marks_drop_boilerplate_but_no_article(spark, html, text):
     assert pages.extract_text(rows).first().text == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>a</p><![foo[x]]><p>b</p>", "a\nb"), ("<p>a</p><![ x", "a"), ("<!doctype html><p>a", "a"), ("<![CDATA[x]]><p>a<!-- > --></p>", "a"),
+    ("<p>a<!b>c", "ac"), ("<p>a<!", "a"), ("<p>a<!--", "a"), ("<p>a<?x?>b", "ab"), ("<p>a<!ENTITY % x [ >b", "ab"),
+])
+def test_broken_markup_stops_nothing(spark, html, text):
+    rows = spark.createDataFrame([(1, "http://a.example", html)], "page_id long, url string, html string")
+    assert pages.extract_text(rows).first().text == text
+
+
 def test_text_statistics(spark):
     text = "a b c d e f g h i\na b c d e f g h i\n\n\n# x"
     row = spark.createDataFrame([(text,)], "text string").select(quality.text_statistics(F.col("text")).alias("s")).first().s
