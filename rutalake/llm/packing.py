@@ -9,6 +9,7 @@ length fill one sequence) that need the fewest sequences.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,11 +28,13 @@ CLASS_TOKENS = 16
 #: The linear program stops this close to its optimum.
 GAP = 0.005
 #: Words whose ids a worker remembers.
-_MEMORY = 300_000
+_MEMORY = 500_000
 
 
 #: Marks after a word that are tokenized apart from it; an apostrophe can join letters.
 _MARKS = string.punctuation.replace("'", "")
+#: A mark between a letter and white space is a word of its own, so that fewer words differ.
+_MARK_AFTER_LETTER = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))([,.;:!?])(?=\s)")
 #: Bytes of text that are tokenized together, unless a single text is longer.
 _BLOCK = 1 << 20
 
@@ -85,7 +88,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [text.lower().split() for text in texts]
+        split = [_MARK_AFTER_LETTER.sub(rb" \1", text.lower()).split() for text in texts]
         known, learned = self._known, {}
         new = set().union(*split).difference(known)
         if new:
