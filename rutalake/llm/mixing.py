@@ -131,5 +131,6 @@ def mixed(documents: DataFrame) -> DataFrame:
     taken = stage(copies(units).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")), "taken")
     own = (F.col("_unit") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return keyed.join(taken, own).withColumn(
+    # What is taken grows with the documents, so it is never broadcast; as the smaller side it is hashed, and texts aren't sorted.
+    return keyed.join(taken.hint("shuffle_hash"), own).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)

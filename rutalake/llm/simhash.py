@@ -170,4 +170,5 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     firsts = stage(numbered.groupBy("_fp").agg(F.min(place).alias("first")), "firsts", folder)
     groups = near_duplicate_groups(firsts.select(F.col("first._row").alias("doc_id"), F.col("_fp").alias("fp")))
     kept = firsts.join(groups, F.col("_fp") == F.col("fp")).groupBy("component_id").agg(F.min("first").alias("first"))
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(*documents.columns)
+    # The kept rows grow with the documents, so they are never broadcast; as the smaller side they are hashed, and texts aren't sorted.
+    return numbered.join(kept.select("first._row").hint("shuffle_hash"), "_row", "left_semi").select(*documents.columns)
