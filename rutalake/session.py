@@ -17,6 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that a Python step of a staged table gets at once; long texts then need little memory in each worker.
+BATCH_ROWS = 2000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +65,12 @@ def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{folder or run_folder(spark, name)}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
+    rows = spark.conf.get(_BATCH_KEY, None)
+    spark.conf.set(_BATCH_KEY, str(BATCH_ROWS))
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_BATCH_KEY, rows) if rows else spark.conf.unset(_BATCH_KEY)
     return spark.read.schema(df.schema).parquet(path)
 
 
