@@ -88,3 +88,10 @@ def stream_dead_letter_rate(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "dead-letter-rate")
     S.run_changelog(S.dead_letter_rate(_batches(spark, folder)), out, cp)
     return S.latest_state(spark, out, ["window_start", "reason"], ["window_end", "dead_letters"])
+
+
+def stream_silent_truck_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """One alarm for each time that a truck sent nothing for more than a day."""
+    out, cp = _paths(spark, "silent-trucks")
+    S.run_append(S.silent_trucks(_batches(spark, folder)), out, cp)
+    return S.read_batches(spark, out, ["vehiculo", "last_arrival", "alarm_time"])

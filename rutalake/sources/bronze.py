@@ -74,6 +74,12 @@ def land_raw(tables: Mapping[str, DataFrame | None], root: str | None) -> list[L
     return manifest
 
 
+def add_files(df: DataFrame, root: str, table: str) -> None:
+    """Add the rows as further CSV files beside the table's earlier ones."""
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    text.write.mode("append").options(**WRITE_OPTIONS).csv(table_folder(root, table))
+
+
 def land_files(spark: SparkSession, exports: str, root: str | None,
                tables: Sequence[str] = SALES_TABLE_NAMES) -> list[tuple[str, bool, int]]:
     """Land the daily files ``<exports>/<table>.csv``; returns (table, found, rows in bronze afterwards).

@@ -77,8 +77,9 @@ class StreamRun:
     progress: list = field(default_factory=list)
 
 
-def _run(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
-         output_mode: str = "append", name: str | None = None) -> list:
+def run_available(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append", name: str | None = None) -> list:
+    """Stream what is there into ``write`` and stop; returns the progress of each micro-batch."""
     writer = df.writeStream.outputMode(output_mode).foreachBatch(write).option(
         "checkpointLocation", checkpoint
     ).trigger(availableNow=True)
@@ -138,7 +139,7 @@ def run_alert_stream(stream: DataFrame, out_root: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    progress = _run(unique, write, checkpoint)
+    progress = run_available(unique, write, checkpoint)
     return StreamRun(out_root, progress)
 
 
@@ -183,7 +184,7 @@ def run_message_alerts(messages: DataFrame, out_root: str, checkpoint: str) -> S
         finally:
             batch.unpersist()
 
-    return StreamRun(out_root, _run(distinct, write, checkpoint, output_mode="update"))
+    return StreamRun(out_root, run_available(distinct, write, checkpoint, output_mode="update"))
 
 
 def read_message_alerts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -212,7 +213,7 @@ def run_archive(stream: DataFrame, out_root: str, checkpoint: str, redelivery_ho
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_dir(out_root, batch_id))
 
-    return StreamRun(out_root, _run(typed, write, checkpoint))
+    return StreamRun(out_root, run_available(typed, write, checkpoint))
 
 
 def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
@@ -230,7 +231,7 @@ def run_changelog(updates: DataFrame, out_root: str, checkpoint: str) -> StreamR
             _batch_dir(out_root, batch_id)
         )
 
-    return StreamRun(out_root, _run(updates, write, checkpoint, output_mode="update"))
+    return StreamRun(out_root, run_available(updates, write, checkpoint, output_mode="update"))
 
 
 def latest_state(spark: SparkSession, out_root: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -293,11 +294,31 @@ def session_messages(stream: DataFrame, redelivery_horizon: str | None = None) -
     )
 
 
+def silent_trucks(stream: DataFrame, limit: str = "24 hours") -> DataFrame:
+    """One row per silence of a truck that lasts longer than ``limit`` (append mode).
+
+    Every message is a sign of life when it arrives, readable or not.  A
+    truck's messages form a session that ends after ``limit`` without another
+    one.  The latest arrival of any truck is the clock that ends it, so the
+    alarm does not wait for the truck itself.  Redelivered messages keep
+    their arrival and change nothing.  State is kept for trucks that are not
+    silent yet.  Batches should arrive roughly in order: a message that comes
+    after the truck's alarm but arrived before it does not take it back.
+    """
+    micros = "CAST(TRY_CAST(r.kinesis.approximateArrivalTimestamp AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
+    signs = stream.select(F.explode("Records").alias("r")).select(
+        F.col("r.kinesis.partitionKey").alias("vehiculo"), F.expr(f"timestamp_micros({micros})").alias("arrival"))
+    sessions = signs.where("vehiculo IS NOT NULL AND arrival IS NOT NULL").withWatermark("arrival", "0 seconds").groupBy(
+        "vehiculo", F.session_window("arrival", f"{limit} 1 microsecond")).agg(F.max("arrival").alias("last"))
+    last = T.epoch_seconds_to_ntz("unix_micros(last) / 1000000D")
+    return sessions.select("vehiculo", last.alias("last_arrival"), (last + F.expr(f"INTERVAL '{limit}'")).alias("alarm_time"))
+
+
 def run_append(rows: DataFrame, out_root: str, checkpoint: str) -> StreamRun:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
 
-    return StreamRun(out_root, _run(rows, write, checkpoint))
+    return StreamRun(out_root, run_available(rows, write, checkpoint))
 
 
 def vehicle_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rutalake.contracts import LOTES_IOT
 from rutalake.operators import telemetry as T
 from rutalake.plans import stream_reports, telemetry_reports
 from rutalake.streaming import jobs as S
@@ -192,3 +194,26 @@ def test_reports_resume_from_their_checkpoint(spark, sf001, scratch, report, que
     values = [c for c in expected.columns if c not in keys]
     got = S.latest_state(spark, out, keys, values).select(*expected.columns)
     assert same_rows(got, expected)
+
+
+def test_silent_trucks_are_reported_once_by_others_messages(spark, scratch):
+    """Made-up arrivals in hours; the second folder of files comes after a restart, with one message delivered again."""
+    def batch(number, arrivals):
+        records = [(None, (truck, f"{truck}-{hour}", hour * 3600.0, "not base64")) for truck, hour in arrivals]
+        return (number, dt.datetime(2025, 1, 1), records)
+
+    def run():
+        S.run_append(S.silent_trucks(S.batch_stream(spark, f"{scratch}/in", max_files_per_trigger=1)), f"{scratch}/out", f"{scratch}/state")
+        found = S.read_batches(spark, f"{scratch}/out", ["vehiculo", "last_arrival", "alarm_time"]).collect()
+        hours = [(r.vehiculo, *((t - dt.datetime(1970, 1, 1)).total_seconds() / 3600 for t in r[1:])) for r in found]
+        return sorted(hours)
+
+    def arrive(*batches):
+        spark.createDataFrame(batches, LOTES_IOT).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    arrive(batch(1, [("A", 1), ("B", 2), ("A", 25), ("C", 3)]), batch(2, [("A", 26)]))
+    assert run() == []
+    arrive(batch(3, [("A", 27.5), (None, 900)]))
+    assert run() == [("B", 2, 26), ("C", 3, 27)]
+    arrive(batch(4, [("B", 2), ("A", 51.5), ("B", 70)]), batch(5, [("A", 80)]))
+    assert run() == [("A", 51.5, 75.5), ("B", 2, 26), ("C", 3, 27)]
