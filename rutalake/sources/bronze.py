@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from rutalake.session import file_system
+from rutalake.sources import csv_records
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -80,13 +81,33 @@ def add_files(df: DataFrame, root: str, table: str) -> None:
     text.write.mode("append").options(**WRITE_OPTIONS).csv(table_folder(root, table))
 
 
+def _land_as_it_is(spark: SparkSession, export: str, landed: str) -> None:
+    """Write the records of the CSV files at ``export`` as part files, each with the header that the records came with."""
+    records = csv_records.read_records(spark, export)
+    groups: dict[str, list[csv_records.Header]] = {}
+    for header in csv_records.headers(records):
+        groups.setdefault(header.record, []).append(header)
+    mode = "overwrite"
+    for text, files in groups.items():
+        heads = spark.createDataFrame([(h.file, h.number) for h in files], "file string, header long")
+        rows = records.join(heads, "file").where(F.col("number") > F.col("header")).select("record")
+        # The lower 33 bits number the rows of a partition, and each partition becomes a file.
+        first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        headed = rows.withColumn("first", first).select(F.explode(
+            F.when(F.col("first"), F.array(F.lit(text), "record")).otherwise(F.array("record"))).alias("value"))
+        headed.unionAll(spark.createDataFrame([(text,)], "value string").coalesce(1)).write.mode(mode).text(landed)
+        mode = "append"
+
+
 def land_files(spark: SparkSession, exports: str, root: str | None,
                tables: Sequence[str] = SALES_TABLE_NAMES) -> list[tuple[str, bool, int]]:
     """Land the daily files ``<exports>/<table>.csv``; returns (table, found, rows in bronze afterwards).
 
-    A file found replaces the table's earlier landing, with its own header
-    and every value as text.  A missing file leaves the earlier landing as it
-    was.  Columns are not checked against any contract.
+    A file found replaces the table's earlier landing.  Its header and
+    records stay as they are, names that repeat or are empty and values
+    beyond the header's columns included.  One large file is read and written
+    by many tasks.  A missing file leaves the earlier landing as it was.
+    Columns are not checked against any contract.
     """
     if not root:
         raise LandingError("a bronze root folder is required")
@@ -100,7 +121,7 @@ def land_files(spark: SparkSession, exports: str, root: str | None,
         export, landed = os.path.join(exports, f"{name}.csv"), table_folder(root, name)
         found = exists(export)
         if found:
-            spark.read.options(**READ_OPTIONS).csv(export).write.mode("overwrite").options(**WRITE_OPTIONS).csv(landed)
+            _land_as_it_is(spark, export, landed)
         rows = spark.read.options(**READ_OPTIONS).csv(landed).count() if exists(landed) else 0
         report.append((name, found, rows))
     return report
@@ -148,10 +169,11 @@ def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         groups.setdefault(tuple(next(csv.reader([header]))), []).append(file)
     parts = []
     for header, group in groups.items():
-        schema = StructType([StructField(h, StringType()) for h in header])
+        # Columns go by place, because names can repeat or be empty.
+        schema = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
         df = spark.read.options(**READ_OPTIONS).schema(schema).csv(group)
         parts.append(df.select(*[
-            (F.col(f"`{c}`") if c in header else F.lit(None).cast("string")).alias(c) for c in columns
+            (F.col(f"_{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c) for c in columns
         ]))
     if not parts:
         return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
@@ -161,18 +183,25 @@ def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     return out
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a headered CSV folder.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan headered CSV files with many tasks, large single files included.
 
-    With a contract ``schema`` the files are read as text by header name and
-    then cast to the contract types with ``try_cast`` (a value that does not
-    fit becomes NULL instead of failing); without one, types are inferred
-    from every row.
+    Columns are found by header name: an absent one is NULL and others are
+    left out.  A value that does not fit its type in ``schema`` becomes NULL
+    instead of failing.
     """
-    if schema is None:
-        return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(folder)
-    text = read_by_header(spark, folder, [f.name for f in schema.fields])
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    records = csv_records.read_records(spark, path)
+    groups: dict[tuple[str, ...], list[csv_records.Header]] = {}
+    for header in csv_records.headers(records):
+        groups.setdefault(header.names, []).append(header)
+    rows = spark.createDataFrame([], schema)
+    for names, files in groups.items():
+        heads = spark.createDataFrame([(h.file, h.number) for h in files], "file string, header long")
+        own = csv_records.parse_records(records.join(heads, "file").where(F.col("number") > F.col("header")), len(names))
+        rows = rows.unionAll(own.select(*[
+            (F.col("values")[names.index(f.name)] if f.name in names else F.lit(None).cast("string")).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields]))
+    return rows
 
 
 def read_landed_sales(spark: SparkSession, root: str) -> dict[str, DataFrame]:
