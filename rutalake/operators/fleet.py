@@ -354,6 +354,31 @@ def orders_exposed_to_alerts(deliveries: DataFrame, readings: DataFrame) -> Data
         "id_pedido", "hora_programada", "vehiculo", "critical_readings", "max_temperature", "_copies"))
 
 
+def truck_peak_load(deliveries: DataFrame) -> DataFrame:
+    """Per truck and day, the most deliveries on board at one instant, and the first such instant.
+
+    A delivery is on board from 24 hours before its planned time to its
+    actual time, both ends included.  Loads and unloads are summed per truck
+    and instant first.  Each day begins with what is still on board from the
+    day before, so a busy truck's days are worked on apart.
+    """
+    start = F.col("hora_programada") - F.expr("INTERVAL 24 HOURS")
+    loads = deliveries.where("vehiculo is not null").select("vehiculo", start.alias("start"), F.col("hora_real").alias("end")).where("start <= end")
+    counted = loads.groupBy("vehiculo", "start", "end").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    days = counted.select("vehiculo", "start", "n", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"))
+    carried = days.select("vehiculo", "day", F.col("day").cast("timestamp_ntz").alias("time"),
+                          F.when(F.col("day") > F.to_date("start"), F.col("n")).otherwise(none).alias("on"), none.alias("off"))
+    loaded = counted.select("vehiculo", F.to_date("start").alias("day"), F.col("start").alias("time"), F.col("n").alias("on"), none.alias("off"))
+    unloaded = counted.select("vehiculo", F.to_date("end").alias("day"), F.col("end").alias("time"), none.alias("on"), F.col("n").alias("off"))
+    instants = carried.unionAll(loaded).unionAll(unloaded).groupBy("vehiculo", "day", "time").agg(F.sum("on").alias("on"), F.sum("off").alias("off"))
+    earlier = Window.partitionBy("vehiculo", "day").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    on_board = F.coalesce(F.sum(F.col("on") - F.col("off")).over(earlier), none) + F.col("on")
+    best = F.min(F.struct((-F.col("load")).alias("load"), "time"))
+    return instants.withColumn("load", on_board).groupBy("vehiculo", "day").agg(best.alias("best")).select(
+        "vehiculo", "day", (-F.col("best.load")).alias("peak"), F.col("best.time").alias("peak_time"))
+
+
 def driver_vehicle_temperature_exposure(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
     """Per driver, completed deliveries and those whose truck was too warm while it was loaded."""
     drivers = deliveries.where(F.col("conductor").isNotNull()).groupBy("conductor").agg(F.count("hora_real").alias("completed"))

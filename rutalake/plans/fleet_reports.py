@@ -123,3 +123,7 @@ def weekly_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_relief_truck(spark: SparkSession, folder: str) -> DataFrame:
     readings = _readings(spark, folder)
     return relief.nearest_relief_truck(fleet.cold_chain_excursions(readings), readings)
+
+
+def truck_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.truck_peak_load(_deliveries(spark, folder))
