@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rutalake.llm import mixing, packing, quality, secrets, simhash
-from rutalake.session import run_folder, stage
+from rutalake.session import TEXT_ROWS, run_folder, stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name, folder)
+        docs = stage(function(spark, docs, sf_dir), name, folder, TEXT_ROWS)
     return docs

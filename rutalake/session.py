@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Rows that a Python step of a staged table gets at once; long texts then need little memory in each worker.
-BATCH_ROWS = 2000
+TEXT_ROWS = 2000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,21 +55,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+def stage(df: DataFrame, name: str, folder: str | None = None, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet on shared storage and return the written table.
 
     Use it where several later steps read one result: the rows are computed
     once, and a lost executor costs a reread instead of a recomputation.
     ``folder`` puts the table in a run folder that the caller already has.
+    ``batch_rows`` bounds the rows that Python steps get at once; with
+    ``TEXT_ROWS`` whole documents need little memory in each worker.
     """
     spark = df.sparkSession
     path = f"{folder or run_folder(spark, name)}/{name}"
-    rows = spark.conf.get(_BATCH_KEY, None)
-    spark.conf.set(_BATCH_KEY, str(BATCH_ROWS))
+    before = spark.conf.get(_BATCH_KEY, None)
+    if batch_rows:
+        spark.conf.set(_BATCH_KEY, str(batch_rows))
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(_BATCH_KEY, rows) if rows else spark.conf.unset(_BATCH_KEY)
+        if batch_rows and before:
+            spark.conf.set(_BATCH_KEY, before)
+        elif batch_rows:
+            spark.conf.unset(_BATCH_KEY)
     return spark.read.schema(df.schema).parquet(path)
 
 
