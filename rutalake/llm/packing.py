@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rutalake.session import stage
+from rutalake.session import TEXT_ROWS, stage
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
@@ -249,14 +249,14 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per piece of a document its place in a sequence, and the CRC-32 of its ids."""
     pieces = token_pieces(documents, tokenizer_path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("crc32"), "doc_tokens")
-    return pack(stage(pieces, "pieces")).select(
+    return pack(stage(pieces, "pieces", batch_rows=TEXT_ROWS)).select(
         "doc_id", "start", "length", F.col("crc32").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def write_sequences(documents: DataFrame, tokenizer_path: str, path: str) -> None:
     """Write the packed sequences as Parquet rows (sequence_id, ids); ids are little-endian 32-bit numbers."""
     pieces = token_pieces(documents, tokenizer_path).withColumn("crc32", F.crc32("ids"))
-    placed = pack(stage(pieces, "pieces"))
+    placed = pack(stage(pieces, "pieces", batch_rows=TEXT_ROWS))
     placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")).select(
         "sequence_id", F.expr("aggregate(parts, X'', (all, part) -> all || part.ids)").alias("ids")).write.parquet(path)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rutalake.operators.components import connected_components
-from rutalake.session import run_folder, stage
+from rutalake.session import TEXT_ROWS, run_folder, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -137,7 +137,7 @@ def near_duplicate_groups(fingerprints: DataFrame, max_bits: int = MAX_BITS) ->
     that repeat stay repeated; an empty table gives an empty result.
     """
     folder = run_folder(fingerprints.sparkSession, "simhash")
-    documents = stage(fingerprints.select("doc_id", "fp"), "documents", folder)
+    documents = stage(fingerprints.select("doc_id", "fp"), "documents", folder, TEXT_ROWS)
     firsts = stage(documents.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "firsts", folder)
     links = near_links(firsts.select("fp"), max_bits)
     by_id = links.join(firsts.select(F.col("fp").alias("a"), F.col("first_id").alias("id_a")), "a").join(
@@ -165,7 +165,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     folder = run_folder(documents.sparkSession, "one-per-group")
     numbered = stage(documents.withColumns({
-        "_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col("text"))}), "numbered", folder)
+        "_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col("text"))}), "numbered", folder, TEXT_ROWS)
     place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
     firsts = stage(numbered.groupBy("_fp").agg(F.min(place).alias("first")), "firsts", folder)
     groups = near_duplicate_groups(firsts.select(F.col("first._row").alias("doc_id"), F.col("_fp").alias("fp")))
