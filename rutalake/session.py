@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Whole documents that a Python step gets at once.
 TEXT_ROWS = 2000
 
 
