@@ -102,9 +102,16 @@ class _Page(HTMLParser):
             if element.subtree is not None:
                 self.hashes[element.subtree] = int(digest, 16) - (1 << 63)
 
+    def parse_comment(self, at: int, report: bool = True) -> int:
+        """A comment without an end goes on to that of the page."""
+        end = super().parse_comment(at, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def parse_html_declaration(self, at: int) -> int:
-        """Comments end where they should, other declarations at the next ``>``; without an end they go on to that of the page."""
-        end = self.parse_comment(at) if self.rawdata.startswith("<!--", at) else self.parse_bogus_comment(at, 0)
+        """Declarations, known or not, end at the next ``>`` or with the page."""
+        if self.rawdata.startswith("<!--", at):
+            return self.parse_comment(at)
+        end = self.parse_bogus_comment(at, 0)
         return end if end >= 0 else len(self.rawdata)
 
     def handle_starttag(self, name: str, attributes: list) -> None:
