@@ -162,9 +162,10 @@ def processed_totals(per_batch: DataFrame) -> DataFrame:
     )
 
 
-def alert_positions(alerts: DataFrame) -> DataFrame:
-    """Typed alert measurements: decimals rounded half away from zero, parsed time."""
+def alert_positions(alerts: DataFrame, *others: str) -> DataFrame:
+    """Typed alert measurements: decimals rounded half away from zero, parsed time; ``others`` stay as they are."""
     return alerts.select(
+        *others,
         "sequence_number", "vehiculo",
         parse_timestamp("timestamp", allow_z=True).alias("reading_time"),
         parse_decimal("temperatura", 9, 2).alias("temperatura"),

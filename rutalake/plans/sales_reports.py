@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rutalake.operators import customers, quality, sales, star
+from rutalake.operators import customers, quality, sales, star, summaries
+from rutalake.session import stage
 from rutalake.sources.raw import read_raw, read_sales
 
 
@@ -174,3 +175,8 @@ def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> Dat
 
 def customer_master(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_master(read_raw(spark, folder, "clientes"), fact(spark, folder))
+
+
+def rolling_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and median amount per category over three months, from stored monthly summaries."""
+    return summaries.rolling_sales(stage(summaries.monthly_summaries(star_rows(spark, folder)), "monthly-summaries"))

@@ -17,12 +17,14 @@ from rutalake.streaming import jobs as S
 _TABLE = "lotes_iot.parquet"
 
 
+def _place(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern of a table that is stored as one file or as a folder of part files."""
+    files, path = file_system(spark, f"{folder}/{table}")
+    return (f"{folder}/{table}", "*.parquet") if files.getFileStatus(path).isDirectory() else (folder, table)
+
+
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream of the batch table, stored as one file or as a folder of part files."""
-    files, path = file_system(spark, f"{folder}/{_TABLE}")
-    if files.getFileStatus(path).isDirectory():
-        return S.batch_stream(spark, f"{folder}/{_TABLE}")
-    return S.batch_stream(spark, folder, _TABLE)
+    return S.batch_stream(spark, *_place(spark, folder, _TABLE))
 
 
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -95,3 +97,11 @@ def stream_silent_truck_alarms(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "silent-trucks")
     S.run_append(S.silent_trucks(_batches(spark, folder)), out, cp)
     return S.read_batches(spark, out, ["vehiculo", "last_arrival", "alarm_time"])
+
+
+def stream_orders_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert beside the deliveries that its truck had on board."""
+    out, cp = _paths(spark, "orders-at-risk")
+    deliveries = S.delivery_stream(spark, *_place(spark, folder, "entregas.parquet"))
+    S.run_append(S.orders_at_risk(_batches(spark, folder), deliveries), out, cp)
+    return S.read_batches(spark, out, S.AT_RISK_COLUMNS)

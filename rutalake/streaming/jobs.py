@@ -314,6 +314,46 @@ def silent_trucks(stream: DataFrame, limit: str = "24 hours") -> DataFrame:
     return sessions.select("vehiculo", last.alias("last_arrival"), (last + F.expr(f"INTERVAL '{limit}'")).alias("alarm_time"))
 
 
+AT_RISK_COLUMNS = ("sequence_number", "reading_time", "temperatura", "vehiculo", "id_pedido", "conductor", "hora_programada", "hora_real")
+
+
+def delivery_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the delivery attempts in the files of ``folder`` that match ``pattern``."""
+    reader = spark.readStream.schema(C.ENTREGAS).option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def orders_at_risk(stream: DataFrame, deliveries: DataFrame, latest: int = 7, disorder: int = 7) -> DataFrame:
+    """Each alert beside every delivery that its truck had on board at the reading (append mode).
+
+    A delivery is on board from 24 hours before its planned time to its
+    actual time.  Alerts that arrive more than ``latest`` days after their
+    reading are left out.  A delivery waits under each day that it was on
+    board, so an alert meets only its truck's deliveries of one day, and both
+    are forgotten once that day is closed.  Either stream may come first: a
+    day stays open until both are past it, alerts by ``latest`` days and
+    deliveries by ``disorder`` days, which is how far their rows may be out
+    of order.
+    """
+
+    def midnight(day: F.Column) -> F.Column:
+        return F.timestamp_seconds(F.unix_date(day) * 86400).alias("day")
+
+    alerts = T.classified_records(stream).where(F.col("outcome") == M.ALERT)
+    placed = T.alert_positions(alerts.select("arrival", *T.ALERT_COLUMNS[1:]), "arrival").where(
+        F.col("vehiculo").isNotNull() & (F.col("arrival") <= F.col("reading_time") + F.make_dt_interval(F.lit(latest))))
+    alerts = placed.select("sequence_number", "reading_time", "temperatura", "vehiculo", midnight(F.to_date("reading_time"))).withWatermark(
+        "day", f"{latest + 1} days").dropDuplicates(["sequence_number", "day"])
+
+    loaded = F.col("hora_programada") - F.expr("INTERVAL 24 HOURS")
+    on_board = deliveries.where(F.col("vehiculo").isNotNull() & (loaded <= F.col("hora_real"))).withColumn(
+        "day", F.explode(F.sequence(F.to_date(loaded), F.to_date("hora_real"))))
+    on_board = on_board.select(*deliveries.columns, midnight(F.col("day"))).withWatermark("day", f"{disorder + 1} days").dropDuplicates()
+    return alerts.join(on_board, ["vehiculo", "day"]).where(F.col("reading_time").between(loaded, F.col("hora_real"))).select(*AT_RISK_COLUMNS)
+
+
 def run_append(rows: DataFrame, out_root: str, checkpoint: str) -> StreamRun:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
