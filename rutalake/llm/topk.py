@@ -1,15 +1,17 @@
-"""Exact nearest vectors by inner product, with a threshold that prunes most candidates.
+"""Exact nearest vectors by inner product, with a threshold that spares most complete scores.
 
 The components are split into segments, each giving a list of partial scores.
-First, the best of every list are scored completely; the k-th best of them is
-a cutoff that no result can lie below.  A vector whose total reaches the
-cutoff must reach an equal share of it in one segment at least, so in the
-second phase the lists give only such entries.  Their totals are resolved
-exactly in the third.
+First, each query meets one block of the vectors, and the best of its lists
+are scored completely; the k-th best of them is a cutoff that no result can
+lie below.  A vector whose total reaches the cutoff must reach an equal share
+of it in one segment at least, so in the second phase the lists of all
+vectors give only such entries.  Their totals are resolved in the third.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,9 +25,9 @@ QUERY_EVERY = 50
 SCALE = 256
 SEGMENTS = 2
 #: Vectors that meet in one task: so many queries, so many candidates.
-QUERY_BLOCK, CANDIDATE_BLOCK = 512, 8192
-#: Below every score.
-_LOWEST = -(2**63)
+QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
+#: Queries of a task whose lists are in memory at once.
+_AT_ONCE = 256
 
 
 def whole_components(embedding: Column) -> Column:
@@ -43,46 +45,37 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def _partial_scores(queries: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """(segment, query, vector) partial inner products, and their totals; a query's own row scores lowest."""
-    width = max((x for t in (queries, vectors) for x in pc.list_value_length(t["vector"]).to_pylist()), default=0)
-    left, right = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
-    if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * width >= 2**53:
-        left, right = left.astype(np.int64), right.astype(np.int64)  # exact, but slower
-    pieces = zip(np.array_split(left, SEGMENTS, 1), np.array_split(right, SEGMENTS, 1), strict=True)
-    parts = np.stack([a @ b.T for a, b in pieces])
-    total = parts.sum(0)
-    own = queries["query_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()
-    parts[:, own] = total[own] = _LOWEST
-    return parts, total
-
-
-def _best(queries: pa.Table, vectors: pa.Table, entries: np.ndarray, total: np.ndarray) -> pa.Table:
-    """The best ``NEAREST`` of the marked entries for each query, ties to the smaller id."""
-    rows, columns = np.nonzero(entries & (total > _LOWEST))
-    ids, scores = vectors["vec_id"].to_numpy()[columns], total[rows, columns].astype(np.int64)
-    order = np.lexsort((ids, -scores, rows))
-    rows, ids, scores = rows[order], ids[order], scores[order]
-    top = np.arange(len(rows)) - np.searchsorted(rows, rows) < NEAREST
-    return pa.table({"query_id": queries["query_id"].to_numpy()[rows[top]], "vec_id": ids[top], "score": scores[top]})
-
-
-def _gather(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    """First phase: the complete scores of each list's best entries."""
-    parts, total = _partial_scores(queries, vectors)
-    entries = np.zeros(total.shape, bool)
+def _heads(parts: np.ndarray, cutoff: np.ndarray) -> np.ndarray:
+    """First phase: the best entries of each list, one more than asked for, as a query's own row may be among them."""
+    entries = np.zeros(parts.shape[1:], bool)
     for part in parts:
-        top = np.argpartition(part, -min(NEAREST, part.shape[1]), 1)[:, -NEAREST:]
+        top = np.argpartition(part, -min(NEAREST + 1, part.shape[1]), 1)[:, -NEAREST - 1:]
         np.put_along_axis(entries, top, True, 1)
-    return _best(queries, vectors, entries, total)
+    return entries
+
 
+def _sufficient(parts: np.ndarray, cutoff: np.ndarray) -> np.ndarray:
+    """Second phase: entries with their share of the cutoff in some list; all where a query has no cutoff."""
+    share = cutoff / SEGMENTS
+    return (parts >= np.where(np.isfinite(cutoff), share - 1e-9 * np.abs(share), cutoff)[:, None]).any(0)
 
-def _resolve(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    """Second and third phase: entries with their share of the cutoff in some list, and their complete scores."""
-    parts, total = _partial_scores(queries, vectors)
-    cutoff = queries["cutoff"].to_numpy()[:, None]
-    entries = (parts >= cutoff / SEGMENTS).any(0)
-    return _best(queries, vectors, entries & (total >= cutoff), total)
+
+def _best(queries: pa.Table, vectors: pa.Table, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """Each query's ``NEAREST`` best of the entries that ``choose`` marks in the lists, the only ones scored completely."""
+    width = max((x for t in (queries, vectors) for x in pc.list_value_length(t["vector"]).to_pylist()), default=0)
+    left, right = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
+    if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * width >= 2**53:
+        left, right = left.astype(np.int64), right.astype(np.int64)  # exact, but slower
+    asked, given, found = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy(), []
+    for start in range(0, len(asked) if len(given) else 0, _AT_ONCE):
+        at = slice(start, start + _AT_ONCE)
+        parts = np.stack([a @ b.T for a, b in zip(np.array_split(left[at], SEGMENTS, 1), np.array_split(right, SEGMENTS, 1), strict=True)])
+        rows, columns = np.nonzero(choose(parts, queries["cutoff"].to_numpy()[at]) & (asked[at, None] != given))
+        scores, ids = parts[:, rows, columns].sum(0).astype(np.int64), given[columns]
+        order = np.lexsort((ids, -scores, rows))
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < NEAREST]
+        found.append(pa.table({"query_id": asked[at][rows[order]], "vec_id": ids[order], "score": scores[order]}))
+    return pa.concat_tables(found) if found else pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -90,8 +83,9 @@ def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 
     Both tables have rows (vec_id, vector) of whole components; rows with NULL
     take no part, and shorter vectors count as ending in zeros.  Rows with the
-    query's id are its own and no candidates.  All queries meet all vectors
-    in blocks; each block of each table goes to every block of the other once.
+    query's id are its own and no candidates; of several queries with one id
+    any one counts.  All queries meet all vectors in blocks; each block of
+    each table goes to every block of the other once.
     """
     folder = run_folder(vectors.sparkSession, "topk")
     vectors = stage(vectors.where("vec_id is not null and vector is not null"), "vectors", folder)
@@ -99,21 +93,23 @@ def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         F.col("vec_id").alias("query_id"), "vector"), "queries", folder)
     across, down = -(-queries.count() // QUERY_BLOCK) or 1, -(-vectors.count() // CANDIDATE_BLOCK) or 1
 
-    def dealt(table: DataFrame, key: str, own: int, other: int, names: tuple[str, str]) -> DataFrame:
-        return table.withColumn(names[0], F.pmod(F.xxhash64(key), F.lit(own))).withColumn(
-            names[1], F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))))
+    q, v = F.pmod(F.xxhash64("query_id"), F.lit(across)), F.pmod(F.xxhash64("vec_id"), F.lit(down))
+
+    def steps(first: Column, end: int, step: int) -> Column:
+        """Numbers from ``first`` to below ``end``."""
+        return F.explode(F.when(first < end, F.sequence(first, F.lit(end - 1).cast("long"), F.lit(step).cast("long"))))
 
-    def met(asked: DataFrame, function) -> DataFrame:
-        left = dealt(asked, "query_id", across, down, ("q", "v")).groupBy("q", "v")
-        right = dealt(vectors, "vec_id", down, across, ("v", "q")).groupBy("q", "v")
-        return left.cogroup(right).applyInArrow(function, "query_id long, vec_id long, score long")
+    def met(asked: DataFrame, given: DataFrame, choose: Callable) -> DataFrame:
+        return asked.groupBy("q", "v").cogroup(given.groupBy("q", "v")).applyInArrow(
+            lambda a, b: _best(a, b, choose), "query_id long, vec_id long, score long")
 
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = met(queries, _gather).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= NEAREST)
+    none, by_score = F.lit(0).cast("long"), Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    open_queries = queries.withColumn("cutoff", F.lit(float("-inf"))).withColumn("q", q).withColumn("v", F.col("q") % down)
+    first = met(open_queries, vectors.withColumn("v", v).withColumn("q", steps(F.col("v"), across, down)), _heads)
     cutoffs = first.groupBy("query_id").agg(F.when(F.count("*") == NEAREST, F.min("score").cast("double")).alias("cutoff"))
-    asked = queries.join(cutoffs, "query_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
-    return met(stage(asked, "asked", folder), _resolve).withColumn("rank", F.row_number().over(by_score)).where(
-        F.col("rank") <= NEAREST).select("query_id", "rank", "vec_id", "score")
+    asked = stage(queries.join(cutoffs, "query_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf")))), "asked", folder)
+    best = met(asked.withColumn("q", q).withColumn("v", steps(none, down, 1)), vectors.withColumn("v", v).withColumn("q", steps(none, across, 1)), _sufficient)
+    return best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= NEAREST).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -178,7 +179,10 @@ def test_scores_of_odd_documents(documents):
     assert all(r.base_score < 0 and r.score < 0 for r in rows.values())
 
 
-def test_nearest_vectors_with_ties_and_gaps(spark):
+@pytest.mark.parametrize("blocks", [(4096, 8192), (2, 20), (1, 90)])
+def test_nearest_vectors_with_ties_and_gaps(spark, monkeypatch, blocks):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", blocks[0])
+    monkeypatch.setattr(topk, "CANDIDATE_BLOCK", blocks[1])
     draw = random.Random(4)
     rows = [(i, [draw.choice([-0.5, 0.25, 1.0]) for _ in range(6)]) for i in range(120)]
     rows += [(200, None), (201, [1.0, None]), (202, [float("nan")] * 6), (250, [9.0] * 6)]
@@ -192,6 +196,26 @@ def test_nearest_vectors_with_ties_and_gaps(spark):
     assert found == expected
 
 
+def test_few_vectors_are_scored_completely():
+    random = np.random.default_rng(8)
+    vectors = np.floor(256 * random.normal(0, 0.125, (5000, 64)))
+    tables = [pa.table({name: range(len(rows)), "vector": list(rows), "cutoff": np.full(len(rows), -np.inf)})
+              for name, rows in (("query_id", vectors[:20]), ("vec_id", vectors))]
+    first = topk._best(*tables, topk._heads).to_pandas()
+    cutoffs = first.groupby("query_id").score.min().to_numpy(float)
+    scored = []
+
+    def choose(parts, cutoff):
+        scored.append(topk._sufficient(parts, cutoff))
+        return scored[-1]
+
+    found = topk._best(tables[0].set_column(2, "cutoff", pa.array(cutoffs)), tables[1], choose).to_pandas()
+    scores = vectors[:20] @ vectors.T
+    scores[np.arange(20), np.arange(20)] = -np.inf
+    assert (found.score.to_numpy().reshape(20, 5) == -np.sort(-scores, 1)[:, :5]).all()
+    assert np.concatenate(scored).mean() < 0.2
+
+
 def test_site_template_goes_and_article_stays(spark):
     page = "<body><div>Welcome to our site<p>since 1999</p></div><p>Story {0} &amp; more</p><div><p>by author {0}</p></div>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)]
