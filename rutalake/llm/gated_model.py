@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-HIDDEN, CLASSES, CLASS_WORDS = 8, 32, 32
+HIDDEN, CLASSES, CLASS_WORDS = 12, 64, 64
 #: Most frequent words, which the model tells apart; all others are its last class.
 WORDS = CLASSES * CLASS_WORDS
-LANES, STEPS = 512, 32
-_RATE = 0.05
+LANES, STEPS = 256, 32
+_RATE = 0.15
 
 _SHAPES = {
     "inputs": (WORDS + 1, 3 * HIDDEN), "recurrent": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, CLASSES + 1),
@@ -154,15 +154,18 @@ class GatedModel:
 
     def train(self, texts: list[np.ndarray]) -> None:
         """One pass over the texts; slopes go back to the start of each window."""
+        flat, room = np.zeros((2, SIZE), np.float32)
+        slopes = _views(flat)
         for target, _, given, carries, tape in self._windows(texts):
-            flat = np.zeros(SIZE, np.float32)
-            slopes, used = _views(flat), target >= 0
+            flat[:], used = 0, target >= 0
             into = np.zeros((*target.shape, HIDDEN), np.float32)
             into[used] = self._output(tape[0][1:][used], target[used], slopes)[1]
             self._backward(into, given, carries, tape, slopes)
             flat /= LANES * STEPS  # the last windows hold few words, and so weigh little
-            self._squares += flat * flat
-            self.flat -= _RATE * flat / np.sqrt(self._squares)
+            self._squares += np.square(flat, out=room)
+            flat /= np.sqrt(self._squares, out=room)
+            flat *= _RATE
+            self.flat -= flat
 
     def _backward(self, into: np.ndarray, given: np.ndarray, carries: np.ndarray, tape: tuple, slopes: dict) -> None:
         states, gates, news, turned = tape
