@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-HIDDEN, CLASSES, CLASS_WORDS = 12, 64, 64
+HIDDEN, CLASSES, CLASS_WORDS = 8, 48, 48
 #: Most frequent words, which the model tells apart; all others are its last class.
 WORDS = CLASSES * CLASS_WORDS
-LANES, STEPS = 256, 32
-_RATE = 0.15
+LANES, STEPS = 512, 32
+_RATE = 0.2
 
 _SHAPES = {
     "inputs": (WORDS + 1, 3 * HIDDEN), "recurrent": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, CLASSES + 1),
