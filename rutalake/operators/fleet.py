@@ -327,30 +327,43 @@ def _exposed_deliveries(deliveries: DataFrame, readings: DataFrame) -> DataFrame
     """Distinct completed deliveries with critical readings in their loading window, and how many.
 
     The window runs from 24 hours before the planned time to the actual time,
-    both ends included.  Critical readings are summed per truck and hour
-    first.  A delivery takes whole hours from those sums and only the first
-    and last hour of its window from single instants, so the work for a
-    delivery follows the length of its window and not the number of readings.
+    both ends included.  Midnights cut it: running sums over the truck's day
+    tell what lies after its start and before its end, and sums per day what
+    lies between.  So a delivery costs two rows and one for each whole day,
+    however many readings there are.  Only a window within one day is
+    compared with single instants.  Distinct rows are told apart by all
+    columns of ``deliveries``, so callers pass only those that they need.
     """
     done = _with_copies(deliveries.where(F.col("hora_real").isNotNull() & F.col("vehiculo").isNotNull())).withColumn(
         "_from", F.col("hora_programada") - F.expr("INTERVAL 24 HOURS")).where("_from <= hora_real")
-    first, last = F.date_trunc("hour", "_from"), F.date_trunc("hour", "hora_real")
-    hours = done.withColumn("_hour", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
-    instants = distinct_readings(readings).where(_is_critical()).groupBy(
-        F.col("vehiculo").alias("_v"), F.col("timestamp").alias("_at"), F.date_trunc("hour", "timestamp").alias("_h"),
+    first, last = F.to_date("_from"), F.to_date("hora_real")
+    count, top = F.sum("_n").alias("_n"), F.max("_top").alias("_top")
+    instants = distinct_readings(readings).where(_is_critical() & F.col("vehiculo").isNotNull()).groupBy(
+        "vehiculo", F.to_date("timestamp").alias("_day"), F.col("timestamp").alias("_at"),
     ).agg(F.count(F.lit(1)).alias("_n"), F.max("temperatura").alias("_top"))
-    whole = instants.groupBy("_v", "_h").agg(F.sum("_n").alias("_n"), F.max("_top").alias("_top"))
-    same = (F.col("vehiculo") == F.col("_v")) & (F.col("_hour") == F.col("_h"))
-    inside = (F.col("_at") >= F.col("_from")) & (F.col("_at") <= F.col("hora_real"))
-    at_edge = (F.col("_hour") == first) | (F.col("_hour") == last)
-    found = hours.where(~at_edge).join(whole, same).select(*done.columns, "_n", "_top").unionByName(
-        hours.where(at_edge).join(instants, same & inside).select(*done.columns, "_n", "_top"))
-    return found.groupBy(*done.columns).agg(F.sum("_n").alias("critical_readings"), F.max("_top").alias("max_temperature"))
+
+    ends = F.explode(F.array(*(F.struct(F.col(c).alias("_at"), F.lit(c == "_from").alias("_opens")) for c in ("_from", "hora_real"))))
+    cut = done.where(first < last).select("vehiculo", F.struct(*done.columns).alias("_delivery"), ends.alias("_end")).select(
+        "vehiculo", F.to_date("_end._at").alias("_day"), "_end.*", "_delivery")
+    day = Window.partitionBy("vehiculo", "_day")
+    until, since = (day.orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.asc("_at"), F.desc("_at")))
+    at_ends = cut.unionByName(instants, allowMissingColumns=True).select("_delivery", *(
+        F.when(F.col("_opens"), c.over(since)).otherwise(c.over(until)).alias(n) for n, c in (("_n", F.sum("_n")), ("_top", F.max("_top"))))
+    ).where("_delivery is not null and _n is not null").select("_delivery.*", "_n", "_top")
+
+    # Sizes are guessed from the rows before they multiply, so a broadcast could be far too large.
+    whole_days = done.where(F.date_add(first, 1) < last).withColumn("_day", F.explode(F.sequence(F.date_add(first, 1), F.date_sub(last, 1))))
+    between = whole_days.join(instants.groupBy("vehiculo", "_day").agg(count, top).hint("merge"), ["vehiculo", "_day"])
+    within = done.where(first == last).withColumn("_day", first).join(instants.hint("merge"), ["vehiculo", "_day"]).where(
+        F.col("_at").between(F.col("_from"), F.col("hora_real")))
+    found = at_ends.unionByName(between.select(*at_ends.columns)).unionByName(within.select(*at_ends.columns))
+    return found.groupBy(*done.columns).agg(count.alias("critical_readings"), top.alias("max_temperature"))
 
 
 def orders_exposed_to_alerts(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
     """Deliveries whose truck reported critical readings while loaded."""
-    return _expand_copies(_exposed_deliveries(deliveries, readings).select(
+    needed = deliveries.select("id_pedido", "hora_programada", "hora_real", "vehiculo")
+    return _expand_copies(_exposed_deliveries(needed, readings).select(
         "id_pedido", "hora_programada", "vehiculo", "critical_readings", "max_temperature", "_copies"))
 
 

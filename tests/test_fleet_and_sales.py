@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rutalake.contracts import ENTREGAS, SENSORES
 from rutalake.operators import fleet
 from rutalake.operators.forecast import weekly_delivery_forecast
 from rutalake.plans import fleet_reports, sales_reports, sales_jobs
@@ -189,3 +190,15 @@ def test_latest_agreement_counts_in_every_time_zone(spark):
         assert fleet.zone_delivery_sla_breaches(delivery, agreed).first().tipo_entrega == "B"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_loading_windows_of_any_length(spark):
+    noon = dt.datetime(2025, 3, 9, 12)
+    hours = [(-30, 2.0), (-24, 3.0), (-13, 9.0), (-12, 1.0), (0, 4.0), (0, None), (11, 5.0), (40, 6.0), (100, 7.0), (101, 8.0)]
+    readings = spark.createDataFrame([("V", noon + dt.timedelta(hours=h), 1.0, 1.0, t, "TEMP_CRITICA") for h, t in hours], SENSORES)
+    ends = [-25, -24, -18, -13, -12, 0, 11, 100]
+    rows = [(f"O{e}", noon, noon + dt.timedelta(hours=e), "Z", "D", "V") for e in ends]
+    deliveries = spark.createDataFrame(rows, ENTREGAS)
+    found = {r.id_pedido: (r.critical_readings, r.max_temperature) for r in fleet.orders_exposed_to_alerts(deliveries, readings).collect()}
+    inside = {e: [t for h, t in hours if -24 <= h <= e] for e in ends}
+    assert found == {f"O{e}": (len(t), max(x for x in t if x is not None)) for e, t in inside.items() if t}

@@ -30,3 +30,7 @@ def test_filters_pushed_and_columns_pruned(spark, sf001):
 def test_time_dimension_is_not_joined(spark, sf001):
     text = plan(sales_reports.star_join_orders(spark, sf001))
     assert text.count("Join") <= 4
+
+
+def test_deliveries_are_not_multiplied_in_a_broadcast(spark, sf001):
+    assert "BroadcastExchange" not in plan(fleet_reports.orders_exposed_to_alerts(spark, sf001))
