@@ -395,7 +395,8 @@ def truck_peak_load(deliveries: DataFrame) -> DataFrame:
 def driver_vehicle_temperature_exposure(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
     """Per driver, completed deliveries and those whose truck was too warm while it was loaded."""
     drivers = deliveries.where(F.col("conductor").isNotNull()).groupBy("conductor").agg(F.count("hora_real").alias("completed"))
-    exposed = _exposed_deliveries(deliveries, readings).groupBy("conductor").agg(F.sum("_copies").alias("exposed"))
+    needed = deliveries.select("conductor", "hora_programada", "hora_real", "vehiculo")
+    exposed = _exposed_deliveries(needed, readings).groupBy("conductor").agg(F.sum("_copies").alias("exposed"))
     return drivers.join(exposed, "conductor", "left").select(
         "conductor", "completed", F.coalesce("exposed", F.lit(0)).cast("long").alias("exposed"),
         F.when(F.col("completed") > 0, F.coalesce("exposed", F.lit(0)) / F.col("completed")).alias("exposure_rate"))

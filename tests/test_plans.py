@@ -34,3 +34,8 @@ def test_time_dimension_is_not_joined(spark, sf001):
 
 def test_deliveries_are_not_multiplied_in_a_broadcast(spark, sf001):
     assert "BroadcastExchange" not in plan(fleet_reports.orders_exposed_to_alerts(spark, sf001))
+
+
+def test_loading_windows_take_two_rows_and_one_a_day(spark, sf001):
+    text = plan(fleet_reports.driver_vehicle_temperature_exposure(spark, sf001))
+    assert "INTERVAL '01' HOUR" not in text and "date_trunc(hour" not in text
