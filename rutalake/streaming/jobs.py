@@ -211,7 +211,8 @@ def run_archive(stream: DataFrame, out_root: str, checkpoint: str, redelivery_ho
     ).withColumn("day", F.to_date("reading_time"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_dir(out_root, batch_id))
+        # One file for each day: a micro-batch runs without adaptive execution, which would ignore a rebalance hint.
+        batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(_batch_dir(out_root, batch_id))
 
     return StreamRun(out_root, run_available(typed, write, checkpoint))
 

@@ -166,6 +166,13 @@ def test_archive_resumes_and_holds_every_readable_message_once(spark, sf001, scr
     assert archive.where("temperatura is null").count() < archive.count() / 10
 
 
+def test_archive_writes_one_file_a_day(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    S.run_archive(S.batch_stream(spark, sf001, "lotes_iot.parquet"), out, os.path.join(scratch, "cp"))
+    files = spark.read.parquet(out).select("batch_id", "day", F.col("_metadata.file_path").alias("file"))
+    assert files.groupBy("batch_id", "day").agg(F.count_distinct("file").alias("n")).where("n > 1").isEmpty()
+
+
 def test_messages_one_per_row_resume_without_repeats(spark, sf001, scratch):
     src, out, cp = (os.path.join(scratch, p) for p in ("messages", "out", "cp"))
     records = T.flatten_batches(spark.read.parquet(os.path.join(sf001, "lotes_iot.parquet")))
