@@ -2,9 +2,9 @@
 
 Spark splits a text file at any line, but a line can lie within a quoted
 value.  A line with an odd number of quotes begins or ends such a value.  So
-the lines of every split are numbered, and the quotes and records of the
-splits before it, which is one small row a split, tell where its records
-start.
+the lines are numbered in blocks, parts of a split, and the quotes and records
+of the blocks before it, which is one small row a block, tell where a block's
+records start.
 """
 
 from __future__ import annotations
@@ -15,36 +15,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Lines of a block number at most 2 to this power, so a task never has to sort a whole split.
+_BLOCK_BITS = 14
 _OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "multiLine": "true", "mode": "PERMISSIVE",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Rows (file, number, record): the text of each record of the CSV files at ``path``.
 
     A file's header is its record 1, and empty lines are left out, so numbers
     can have gaps.  Records end at a line feed, with or without a carriage
     return before it.
     """
+    block = F.struct(F.col("_metadata.file_block_start").alias("start"), F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS).alias("part"))
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), "value",
+        F.col("_metadata.file_path").alias("file"), block.alias("block"), F.monotonically_increasing_id().alias("line"), "value",
         ((F.length("value") - F.length(F.translate("value", '"', ""))) % 2).alias("odd"))
-    split = Window.partitionBy("file", "block").orderBy("line")
-    before = F.coalesce(F.sum("odd").over(split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    before = F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
     placed = lines.withColumn("open", before)
-    # Whether a split begins within a value decides which of its lines start a record.
-    splits = placed.groupBy("file", "block").agg(
+    # Whether a block begins within a value decides which of its lines start a record.
+    blocks = placed.groupBy("file", "block").agg(
         (F.sum("odd") % 2).alias("turns"), F.count_if(F.col("open") == 0).alias("starts"), F.count_if(F.col("open") == 1).alias("others"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = splits.withColumn("inside", F.coalesce(F.sum("turns").over(earlier), F.lit(0)) % 2)
+    carried = blocks.withColumn("inside", F.coalesce(F.sum("turns").over(earlier), F.lit(0)) % 2)
     starts = F.when(F.col("inside") == 0, F.col("starts")).otherwise(F.col("others"))
     carried = carried.select(F.col("file").alias("of_file"), F.col("block").alias("of_block"), "inside",
                              F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("first"))
     begins = (F.col("open") == F.col("inside")).cast("long")
     numbered = placed.join(carried, (F.col("file") == F.col("of_file")) & (F.col("block") == F.col("of_block"))).withColumn(
-        "number", F.col("first") + F.sum(begins).over(split.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Most records are one line; only the others, and those at the end of a split, are put together.
+        "number", F.col("first") + F.sum(begins).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Most records are one line; only the others, and those at the end of a block, are put together.
     whole = (F.col("open") == F.col("inside")) & (F.col("odd") == 0)
     single = numbered.where(whole).select("file", "number", F.col("value").alias("record"))
     parts = numbered.where(~whole).groupBy("file", "number").agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))

@@ -38,6 +38,15 @@ def test_records_over_several_splits(spark, scratch, small_splits, end):
     assert [r["values"] for r in found if r["number"] > 1] == rows
 
 
+def test_records_over_several_blocks_of_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_records, "_BLOCK_BITS", 2)
+    rows = [[str(i), "line\n" * (i % 11), 'a "b", c'] for i in range(300)]
+    with open(f"{scratch}/a.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([["id", "text", "x"], *rows])
+    found = csv_records.parse_records(csv_records.read_records(spark, scratch), 3).orderBy("number").collect()
+    assert [r["values"] for r in found][1:] == rows
+
+
 def test_typed_columns_by_name(spark, scratch):
     with open(f"{scratch}/a.csv", "w") as file:
         file.write('﻿n,text,other\n\n1,"two\nlines",x\nmany,,\n2.5,"",y,surplus\n7\n')
