@@ -37,6 +37,9 @@ READ_OPTIONS = {
     "multiLine": "true",
 }
 
+#: Bytes of a CSV file that one task reads at most: a split of Spark's default size.
+LARGE_FILE = 128 << 20
+
 SALES_TABLE_NAMES = ("clientes", "catalogo", "pedidos")
 
 
@@ -134,8 +137,8 @@ def manifest_frame(spark: SparkSession, manifest: Sequence[Landed]) -> DataFrame
     )
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """CSV part files of a folder (file listing only; no data is read)."""
+def _data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """CSV part files of a folder and their sizes (file listing only; no data is read)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -143,7 +146,7 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isFile() and not name.startswith(("_", ".")):
-            out.append(status.getPath().toString())
+            out.append((status.getPath().toString(), status.getLen()))
     return sorted(out)
 
 
@@ -162,10 +165,13 @@ def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
 
     Files are grouped by their header line; each group is read in one scan
     with its own column order.  Extra columns are dropped and a column absent
-    from a file's header is NULL.
+    from a file's header is NULL.  Such a scan reads a file in one task, so
+    files above ``LARGE_FILE`` bytes are cut into records by many.
     """
+    files = _data_files(spark, folder)
+    large = [file for file, size in files if size > LARGE_FILE]
     groups: dict[tuple[str, ...], list[str]] = {}
-    for file, header in _headers(spark, _data_files(spark, folder)):
+    for file, header in _headers(spark, [file for file, size in files if size <= LARGE_FILE]):
         groups.setdefault(tuple(next(csv.reader([header]))), []).append(file)
     parts = []
     for header, group in groups.items():
@@ -175,15 +181,18 @@ def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         parts.append(df.select(*[
             (F.col(f"_{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c) for c in columns
         ]))
+    text = StructType([StructField(c, StringType()) for c in columns])
+    if large:
+        parts.append(read_csv(spark, large, text))
     if not parts:
-        return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
+        return spark.createDataFrame([], text)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Scan headered CSV files with many tasks, large single files included.
 
     Columns are found by header name: an absent one is NULL and others are

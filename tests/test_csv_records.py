@@ -71,3 +71,14 @@ def test_files_land_as_they_are(spark, scratch, small_splits):
         f'{i},"a ""b""\n{i}", padded ,,{"surplus" if i % 7 == 0 else ""}\n' for i in range(500))
     first = bronze.read_by_header(spark, bronze.table_folder(f"{scratch}/bronze", "notes"), ["x", "id"]).where("id = 7").first()
     assert tuple(first) == (None, "7")
+
+
+def test_large_files_are_cut_into_records_by_many_tasks(spark, scratch, small_splits, monkeypatch):
+    monkeypatch.setattr(bronze, "LARGE_FILE", 1000)
+    rows = [(str(i), "" if i % 3 else None, "two\nlines") for i in range(600)]
+    for name, head, part in (("a", "id,empty,text", rows[:590]), ("b", "id,empty,text", rows[590:])):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(head + "\n" + "".join(f'{i},{"" if e is None else chr(34) * 2},"{t}"\n' for i, e, t in part))
+    found = bronze.read_by_header(spark, scratch, ["text", "id", "absent", "empty"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(((t, i, None, e) for i, e, t in rows), key=str)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan text")
