@@ -51,4 +51,4 @@ def test_codes_decide_between_equal_distances(spark):
 
 def test_positions_come_once_for_each_ten_minutes(spark):
     slots = relief.latest_positions(readings(spark, [("A", 0, 1.0, 1.0), ("A", 25, 1.0, 1.0)])).groupBy("seen_at").agg(F.count("*").alias("n"))
-    assert sorted(r.n for r in slots.collect()) == [3, 7]
+    assert sorted(r.n for r in slots.collect()) == [1, 1]
