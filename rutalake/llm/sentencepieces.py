@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rutalake.session import TEXT_ROWS, stage
+
 SPACE = "▁"
 #: Words and pairs of pieces that a worker remembers.
 _MEMORY = 300_000
@@ -221,7 +223,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", encode(F.col("text"), model_path).alias("ids"))
-    return encoded.select(
+    digests = encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), model_path), 256).alias("decoded_sha256"))
+    return stage(digests, "digests", batch_rows=TEXT_ROWS)

@@ -45,3 +45,10 @@ def test_columns_with_missing_texts(spark, library):
     assert [r.ids for r in found] == [library.encode(t or "") for t in texts]
     assert [r.back for r in found] == [t or "" for t in texts]
     assert encoded.limit(0).isEmpty()
+
+
+def test_digests_are_written_in_small_batches(spark, library, scratch):
+    spark.createDataFrame([(1, "two words"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = sentencepieces.token_digests(spark, scratch)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.n_tokens for r in found.collect()} == {1: len(library.encode("two words")), 2: 0}
